@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from listing_analytics.functions.text import percent_label
 from listing_analytics.schema import PAGE_COLUMNS, PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
-PAGE_ORDER = [F.col("make").asc_nulls_last(), F.col("vin").asc_nulls_last()]
+
+def page_order() -> list:
+    """Make ascending (binary text order, nulls last), then VIN."""
+    return [F.col("make").asc_nulls_last(), F.col("vin").asc_nulls_last()]
 
 
 def page_size(size) -> int:
@@ -54,7 +57,7 @@ def with_accuracy_label(df: DataFrame) -> DataFrame:
 
 def number_rows(top: DataFrame) -> DataFrame:
     """Number an already limited page 1..n in page order."""
-    w = Window.orderBy(*PAGE_ORDER)
+    w = Window.orderBy(*page_order())
     return top.withColumn("idx", F.row_number().over(w))
 
 
@@ -63,7 +66,7 @@ def page(predictions: DataFrame, term: str | None = None, limit=PAGE_LIMIT) -> D
     size = page_size(limit)
     model = search_filter(term)
     rows = filter_by_model(predictions, model) if model is not None else predictions
-    top = rows.orderBy(*PAGE_ORDER).limit(size)
+    top = rows.orderBy(*page_order()).limit(size)
     return with_accuracy_label(number_rows(top)).select(*PAGE_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import percent_label
-from listing_analytics.operators.browse import PAGE_ORDER
+from listing_analytics.operators.browse import page_order
 from listing_analytics.schema import PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
 STATE_DDL = (
@@ -124,15 +124,15 @@ def ranked_pages(predictions: DataFrame, models: DataFrame, depth_all: int, dept
     columns = ["vin", "make", "model", "difference"]
     top_all = number_rows_limited(predictions.select(*columns), depth_all)
     wanted = predictions.select(*columns).join(models, on="model", how="left_semi")
-    w = Window.partitionBy("model").orderBy(*PAGE_ORDER)
+    w = Window.partitionBy("model").orderBy(*page_order())
     top_model = wanted.withColumn("idx", F.row_number().over(w)).where(F.col("idx") <= F.lit(depth_model))
     return top_all, top_model
 
 
 def number_rows_limited(rows: DataFrame, depth: int) -> DataFrame:
     """The first `depth` rows in page order, numbered from 1."""
-    top = rows.orderBy(*PAGE_ORDER).limit(depth)
-    return top.withColumn("idx", F.row_number().over(Window.orderBy(*PAGE_ORDER)))
+    top = rows.orderBy(*page_order()).limit(depth)
+    return top.withColumn("idx", F.row_number().over(Window.orderBy(*page_order())))
 
 
 def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -31,13 +31,25 @@ from listing_analytics.schema import (
 ORDER_COLUMN = "__listing_order"
 
 
+def timestamp_text(c: str, session_time_zone: str) -> F.Column:
+    """A timestamp as ISO-8601 text in UTC with microseconds, e.g.
+    ``2021-01-09T21:24:06.111157Z``, whatever the session's time zone."""
+    utc = F.to_utc_timestamp(F.col(c), session_time_zone)
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def as_text(df: DataFrame, keep_order: bool = True) -> DataFrame:
     """Every column cast to text, nulls kept as null.
 
+    Numbers print as decimal digits and timestamps as UTC ISO-8601 text.
     With `keep_order`, the numeric listing id is carried along in a helper
     column so "first row" means the smallest id, not the smallest text.
     """
-    cols = [F.col(c).cast("string").alias(c) for c in df.columns]
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    cols = [
+        (timestamp_text(f.name, zone) if f.dataType.typeName() == "timestamp" else F.col(f.name).cast("string")).alias(f.name)
+        for f in df.schema.fields
+    ]
     if keep_order and "listing_id" in df.columns:
         cols.append(F.col("listing_id").cast("bigint").alias(ORDER_COLUMN))
     return df.select(*cols)
@@ -83,28 +95,28 @@ def store_text_rows(
     rows: DataFrame,
     table: str,
     location: str,
-    quarantine: str | None = None,
+    checked: str,
     key: str = "vin",
     value_width: int = TEXT_WIDE_VALUE_WIDTH,
-) -> DataFrame:
+) -> None:
     """Append text rows to `table`, creating it at `location` if needed.
 
-    Rejected rows go to the `quarantine` folder with their reason.  Only
-    keys not yet stored are appended, so the load can be rerun or resumed.
-    Returns the rows appended by this call.
+    One pass over the input writes every row to the new folder `checked`
+    under ``outcome=<accepted or reason>``; the rejected outcomes are the
+    quarantine.  Then only accepted rows with keys not yet stored are
+    appended, so the load can be rerun or resumed.  The table's files are
+    listed before the append starts, so reading it while appending is safe.
     """
     conformed = conform_text_rows(rows, key, value_width)
-    if quarantine is not None:
-        conformed.where(F.col("reject_reason").isNotNull()).drop(ORDER_COLUMN).write.mode("append").parquet(quarantine)
+    outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
+    conformed.withColumn("outcome", outcome).drop("reject_reason").write.partitionBy("outcome").parquet(checked)
+    accepted = spark.read.parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
     exists = spark.catalog.tableExists(table)
-    stored = spark.table(table) if exists else None
-    fresh = new_text_rows(conformed, stored, key).checkpoint()
-    columns = [c for c in fresh.columns if c != ORDER_COLUMN]
+    fresh = new_text_rows(accepted.withColumn("reject_reason", F.lit(None)), spark.table(table) if exists else None, key)
     if exists:
-        fresh.select(*spark.table(table).columns).write.insertInto(table)
+        append_by_name(spark, fresh.drop(ORDER_COLUMN), table)
     else:
-        fresh.select(*columns).write.option("path", location).saveAsTable(table)
-    return fresh.select(*columns)
+        fresh.drop(ORDER_COLUMN).write.option("path", location).saveAsTable(table)
 
 
 def append_by_name(spark: SparkSession, rows: DataFrame, table: str) -> None:

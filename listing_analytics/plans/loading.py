@@ -8,6 +8,7 @@ not yet completed and reloading a file can never add a VIN twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,8 @@ def load_files_in_turn(
             break
         raw = read_file(n)
         rows = tables.as_text(tables.drop_unused_columns(raw.drop("file_no"))).withColumn("file_no", F.lit(n))
-        tables.store_text_rows(spark, rows, table, f"{folder}/table", f"{folder}/rejected")
+        attempt = uuid.uuid4().hex[:12]
+        tables.store_text_rows(spark, rows, table, f"{folder}/table", f"{folder}/checked/file_no={n}/attempt={attempt}")
         spark.createDataFrame([(n,)], "file_no int").write.mode("append").parquet(progress)
         loaded += 1
     return spark.table(table)

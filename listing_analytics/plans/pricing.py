@@ -77,30 +77,37 @@ def publish_rows(
     conformed: DataFrame,
     stored: DataFrame,
     target: str,
-    quarantine: str | None = None,
+    run: str,
 ) -> DataFrame:
     """Append the new valid VINs of `conformed` to the Parquet folder `target`.
 
-    `stored` is the predictions table as it stands, and rows appended to
+    `stored` is the predictions table as it stands; rows appended to
     `target` by earlier runs count as stored too, so a rerun appends
-    nothing.  Rejected rows are written to `quarantine` with their reason.
-    The appended rows are checkpointed before writing, because computing
-    them reads the table they are appended to.
+    nothing.  The run folder receives, in one pass over the input, every
+    checked row under ``checked/outcome=<accepted or reason>`` (the
+    rejected ones are the quarantine), then the rows this run appends
+    under ``appended``.  Returns the appended rows as written.
     """
-    if quarantine is not None:
-        rejected = conformed.where(F.col("reject_reason").isNotNull())
-        rejected.select(
-            "listing_id", "vin", "make_name", "model_name", "prediction", "price", "difference", "predictors", "reject_reason"
-        ).write.mode("append").parquet(quarantine)
+    checked = f"{run}/checked"
+    outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
+    conformed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(checked)
+    accepted = spark.read.parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
     current = stored.select("vin")
     existing = _existing(spark, target)
     if existing is not None:
         current = current.unionByName(existing.select("vin"))
-    fresh = publish.publishable_rows(conformed, current).checkpoint()
+    appended = f"{run}/appended"
+    publish.publishable_rows(accepted, current).write.parquet(appended)
+    fresh = spark.read.parquet(appended)
     fresh.write.mode("append").parquet(target)
     return fresh
 
 
+def quarantined(spark: SparkSession, run: str) -> DataFrame:
+    """Rows a publishing run rejected, with their reason."""
+    return spark.read.parquet(f"{run}/checked").where(F.col("outcome") != "accepted")
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet folder at `path`, or None before its first write."""
     try:

@@ -297,9 +297,7 @@ def append_new_vins(spark: SparkSession, folder: str) -> DataFrame:
 def publish_with_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Publish held-out rows scored by the stored scaled model; returns the appended rows."""
     run = run_folder(spark, "publish_fixed_model")
-    return pricing.publish_rows(
-        spark, _conformed_fixed(spark, folder), _stored(spark, folder), f"{run}/predictions", f"{run}/rejected"
-    )
+    return pricing.publish_rows(spark, _conformed_fixed(spark, folder), _stored(spark, folder), f"{run}/predictions", run)
 
 
 def _train_score_publish(spark: SparkSession, folder: str, random: bool) -> DataFrame:
@@ -316,7 +314,7 @@ def _train_score_publish(spark: SparkSession, folder: str, random: bool) -> Data
     log.info("price model terms: %s", [(r.term, r.value) for r in terms.collect()])
     scored = model.score_with_model(test, fitted, SCALED_FEATURES)
     conformed = publish.conform_rows(scored)
-    return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", f"{run}/rejected")
+    return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", run)
 
 
 def train_score_publish_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +389,7 @@ def keyword_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _store_pruned(spark, folder, run):
     name = unique_name("listings_text")
     rows = tables.pruned_text_rows(_listings(spark, folder))
-    tables.store_text_rows(spark, rows, name, f"{run}/listings_text", f"{run}/rejected")
+    tables.store_text_rows(spark, rows, name, f"{run}/listings_text", f"{run}/checked")
     return name
 
 

@@ -66,13 +66,16 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write CSV part files to a new folder; an existing folder is an error.
 
     Fields holding a comma, quote or newline are quoted with quotes
-    doubled, and nulls are written as empty fields.
+    doubled, nulls are written as empty fields, and leading or trailing
+    spaces are kept (Spark trims them on write by default).
     """
     (
         df.write.mode("errorifexists")
         .option("header", header)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

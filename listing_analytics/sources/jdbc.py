@@ -92,6 +92,10 @@ def publish_predictions_jdbc(
     from listing_analytics.operators.publish import new_keys_only
 
     stored = read_jdbc(spark, url, table, properties, columns=["vin"])
-    fresh = new_keys_only(new_rows.select(*PREDICTION_COLUMNS), stored).checkpoint()
+    # The database is read lazily, so fix the new rows reliably before
+    # writing: a retried task must not see rows this job inserted.
+    pending = new_keys_only(new_rows.select(*PREDICTION_COLUMNS), stored).persist()
+    fresh = pending.checkpoint()
+    pending.unpersist()
     write_jdbc(fresh, url, table, properties, column_types=PREDICTIONS_JDBC_TYPES)
     return read_jdbc(spark, url, table, properties)
