@@ -59,16 +59,19 @@ def derive_age(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     return df.withColumn("age", F.lit(float(as_of_year)) - F.col("year"))
 
 
-def clean_listings(df: DataFrame, rule: str = "eleven", as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def clean_listings(
+    df: DataFrame, rule: str = "eleven", as_of_year: int = AS_OF_YEAR, extra: Sequence[str] = ()
+) -> DataFrame:
     """Parse the measures and keep rows complete under `rule`.
 
     ``eleven`` requires the identifiers and measures and adds ``age``;
     ``eight`` requires only the measures (the raw model's input).
+    `extra` columns are carried through unchanged.
     """
     if rule not in RULES:
         raise ValueError(f"unknown cleaning rule {rule!r}")
-    require_columns(df, ["listing_id", *ELEVEN_COLUMNS])
-    typed = cast_measures(df)
+    require_columns(df, ["listing_id", *ELEVEN_COLUMNS, *extra])
+    typed = cast_measures(df, keep=("listing_id", *IDENTIFIERS, *extra))
     clean = drop_incomplete(typed, RULES[rule])
     return derive_age(clean, as_of_year) if rule == "eleven" else clean
 

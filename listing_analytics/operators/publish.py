@@ -124,10 +124,12 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "vin") -> Data
     return batch.join(stored.select(key), on=key, how="left_anti")
 
 
-def publishable_rows(conformed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Accepted rows, one per VIN (smallest listing_id), minus stored VINs."""
+def publishable_rows(
+    conformed: DataFrame, stored: DataFrame | None = None, order: Sequence[str] = ("listing_id",)
+) -> DataFrame:
+    """Accepted rows, one per VIN (first by `order`), minus stored VINs."""
     accepted = conformed.where(F.col("reject_reason").isNull())
-    firsts = first_row_per_key(accepted, "vin", ["listing_id"])
+    firsts = first_row_per_key(accepted, "vin", list(order))
     rows = as_prediction_rows(firsts)
     return new_keys_only(rows, stored) if stored is not None else rows
 

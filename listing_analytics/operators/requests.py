@@ -21,6 +21,9 @@ from listing_analytics.functions.text import percent_label
 from listing_analytics.operators.browse import page_order
 from listing_analytics.schema import PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
+# A submitted page size: ASCII digits with optional surrounding white space.
+SIZE_PATTERN = r"^[ \t\n\x0b\f\r]*([0-9]+)[ \t\n\x0b\f\r]*$"
+
 STATE_DDL = (
     "request_id bigint, session_id bigint, status string, page_limit int, "
     "term_filter string, n_rows bigint"
@@ -37,7 +40,7 @@ def request_effects(requests: DataFrame) -> DataFrame:
     """
     search = F.coalesce(F.col("model_search"), F.lit(""))
     size_text = F.coalesce(F.col("load_num"), F.lit(""))
-    digits = F.regexp_extract(size_text, r"^\s*([0-9]+)\s*$", 1)
+    digits = F.regexp_extract(size_text, SIZE_PATTERN, 1)
     set_size = F.when(digits != "", digits.try_cast("int"))
     is_submit = F.col("action") == "submit"
     valid = ~is_submit | (size_text == "") | set_size.isNotNull()

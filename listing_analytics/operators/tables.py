@@ -67,7 +67,7 @@ def text_reject_reason(
     value_width: int = TEXT_VALUE_WIDTH,
 ):
     """Why a text row can't be stored, or null when it fits."""
-    values = [c for c in df.columns if c not in (key, ORDER_COLUMN)]
+    values = [c for c, t in df.dtypes if c not in (key, ORDER_COLUMN) and t == "string"]
     too_long = F.lit(False)
     for c in values:
         too_long = too_long | F.coalesce(F.length(c) > value_width, F.lit(False))
@@ -83,10 +83,12 @@ def conform_text_rows(df: DataFrame, key: str = "vin", value_width: int = TEXT_V
     return df.withColumn("reject_reason", text_reject_reason(df, key, value_width=value_width))
 
 
-def new_text_rows(conformed: DataFrame, stored: DataFrame | None = None, key: str = "vin") -> DataFrame:
-    """Accepted rows, the first per key by listing id, minus stored keys."""
+def new_text_rows(
+    conformed: DataFrame, stored: DataFrame | None = None, key: str = "vin", order: Sequence[str] = (ORDER_COLUMN,)
+) -> DataFrame:
+    """Accepted rows, the first per key by `order` (listing id), minus stored keys."""
     accepted = conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    firsts = first_row_per_key(accepted, key, [ORDER_COLUMN])
+    firsts = first_row_per_key(accepted, key, list(order))
     return new_keys_only(firsts, stored, key) if stored is not None else firsts
 
 
@@ -98,6 +100,7 @@ def store_text_rows(
     checked: str,
     key: str = "vin",
     value_width: int = TEXT_WIDE_VALUE_WIDTH,
+    order: Sequence[str] = (ORDER_COLUMN,),
 ) -> None:
     """Append text rows to `table`, creating it at `location` if needed.
 
@@ -107,12 +110,15 @@ def store_text_rows(
     appended, so the load can be rerun or resumed.  The table's files are
     listed before the append starts, so reading it while appending is safe.
     """
-    conformed = conform_text_rows(rows, key, value_width)
+    conformed = conform_text_rows(rows.drop("reject_reason"), key, value_width)
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
-    conformed.withColumn("outcome", outcome).drop("reject_reason").write.partitionBy("outcome").parquet(checked)
-    accepted = spark.read.parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
+    staged = conformed.withColumn("outcome", outcome).drop("reject_reason")
+    staged.write.partitionBy("outcome").parquet(checked)
+    # The schema is given so a batch with no rows reads back as empty.
+    accepted = spark.read.schema(staged.schema).parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
     exists = spark.catalog.tableExists(table)
-    fresh = new_text_rows(accepted.withColumn("reject_reason", F.lit(None)), spark.table(table) if exists else None, key)
+    stored = spark.table(table) if exists else None
+    fresh = new_text_rows(accepted.withColumn("reject_reason", F.lit(None)), stored, key, order)
     if exists:
         append_by_name(spark, fresh.drop(ORDER_COLUMN), table)
     else:

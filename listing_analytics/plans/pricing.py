@@ -24,12 +24,12 @@ SCALED_MODEL_ID = 1
 RAW_MODEL_ID = 2
 
 
-def clean_and_scale(listings: DataFrame, ranges: Mapping | None = None) -> DataFrame:
+def clean_and_scale(listings: DataFrame, ranges: Mapping | None = None, extra=()) -> DataFrame:
     """Rows clean on eleven columns with age and four scaled measures.
 
     Ranges default to those of all clean rows, training and test alike.
     """
-    clean = cleaning.clean_listings(listings, "eleven")
+    clean = cleaning.clean_listings(listings, "eleven", extra=extra)
     return features.minmax_scale(clean, SCALED_INPUTS, ranges)
 
 
@@ -43,9 +43,9 @@ def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return features.hash_split(rows, "vin")
 
 
-def scored_test_rows(listings: DataFrame, terms: DataFrame, ranges: Mapping | None = None) -> DataFrame:
+def scored_test_rows(listings: DataFrame, terms: DataFrame, ranges: Mapping | None = None, extra=()) -> DataFrame:
     """Held-out clean rows scored with the stored scaled model."""
-    _, test = split_rows(clean_and_scale(listings, ranges))
+    _, test = split_rows(clean_and_scale(listings, ranges, extra))
     return model.score_with_terms(test, terms, SCALED_MODEL_ID, SCALED_FEATURES)
 
 
@@ -78,6 +78,7 @@ def publish_rows(
     stored: DataFrame,
     target: str,
     run: str,
+    order=("listing_id",),
 ) -> DataFrame:
     """Append the new valid VINs of `conformed` to the Parquet folder `target`.
 
@@ -90,14 +91,16 @@ def publish_rows(
     """
     checked = f"{run}/checked"
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
-    conformed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(checked)
-    accepted = spark.read.parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
+    staged = conformed.withColumn("outcome", outcome)
+    staged.write.partitionBy("outcome").parquet(checked)
+    # The schema is given so a batch with no rows reads back as empty.
+    accepted = spark.read.schema(staged.schema).parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
     current = stored.select("vin")
     existing = _existing(spark, target)
     if existing is not None:
         current = current.unionByName(existing.select("vin"))
     appended = f"{run}/appended"
-    publish.publishable_rows(accepted, current).write.parquet(appended)
+    publish.publishable_rows(accepted, current, order).write.parquet(appended)
     fresh = spark.read.parquet(appended)
     fresh.write.mode("append").parquet(target)
     return fresh
