@@ -29,8 +29,14 @@ def parse_double(c) -> Column:
     or an empty string give null.  Unlike a bare cast this never fails
     under ANSI mode and never accepts Java-only forms such as `12d`.
     """
+    x = _col(c)
+    # Text made only of digits, points, exponent letters and signs reads the
+    # same under the pattern and under Java's parser, so the regular
+    # expression is needed only for the rest (spaces, NaN, junk).
+    plain = F.translate(x, "0123456789.eE+-", "") == ""
     # No match extracts the empty string, which itself reads as null.
-    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
+    careful = F.regexp_extract(x, NUMBER_PATTERN, 1).try_cast("double")
+    return F.when(plain, x.try_cast("double")).otherwise(careful)
 
 
 def round_half_even_exact(c, digits: int = 3) -> Column:

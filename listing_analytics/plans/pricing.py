@@ -12,8 +12,10 @@ the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,29 @@ SCALED_MODEL_ID = 1
 RAW_MODEL_ID = 2
 
 
-def clean_and_scale(listings: DataFrame, ranges: Mapping | None = None, extra=()) -> DataFrame:
+@contextmanager
+def parsed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` (clean, narrow rows) for the passes of one job, then release it.
+
+    Parsing text measures is the costly part of cleaning; jobs that read
+    the clean rows several times (ranges, fit, scoring) parse them once.
+    Lost blocks are recomputed from the source, so executor loss is safe.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def clean_and_scale(listings: DataFrame, ranges: Mapping | None = None, extra=(), clean: DataFrame | None = None) -> DataFrame:
     """Rows clean on eleven columns with age and four scaled measures.
 
     Ranges default to those of all clean rows, training and test alike.
+    Pass `clean` to reuse rows already cleaned by ``cleaning.clean_listings``.
     """
-    clean = cleaning.clean_listings(listings, "eleven", extra=extra)
+    if clean is None:
+        clean = cleaning.clean_listings(listings, "eleven", extra=extra)
     return features.minmax_scale(clean, SCALED_INPUTS, ranges)
 
 

@@ -149,7 +149,9 @@ def predictor_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_scaled_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of the ten-iteration elastic net on the scaled features."""
-    fitted, _ = pricing.fit_scaled(_listings(spark, folder))
+    with pricing.parsed_once(cleaning.clean_listings(_listings(spark, folder), "eleven")) as clean:
+        train, _ = pricing.split_rows(pricing.clean_and_scale(None, clean=clean))
+        fitted = model.fit_price_model(train, SCALED_FEATURES)
     return model.model_terms(spark, fitted, SCALED_FEATURES)
 
 
@@ -157,23 +159,25 @@ def fit_converged_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of both feature sets, fitted until the optimiser converges."""
     listings = _listings(spark, folder)
     frames = []
-    for name, rows in (("scaled", pricing.clean_and_scale(listings)), ("raw", pricing.clean_raw(listings))):
-        train, _ = pricing.split_rows(rows)
-        fitted = model.fit_converged_price_model(train, FEATURE_SETS[name])
+    for name in ("scaled", "raw"):
+        rule = "eleven" if name == "scaled" else "eight"
+        with pricing.parsed_once(cleaning.clean_listings(listings, rule)) as clean:
+            rows = pricing.clean_and_scale(None, clean=clean) if name == "scaled" else clean
+            train, _ = pricing.split_rows(rows)
+            fitted = model.fit_converged_price_model(train, FEATURE_SETS[name])
         frames.append(model.model_terms(spark, fitted, FEATURE_SETS[name]).select(F.lit(name).alias("feature_set"), "*"))
     return frames[0].unionByName(frames[1])
 
 
 def fit_raw_price_model_and_save(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the raw-feature model, time the fit, save it and report its terms."""
+    """Fit the raw-feature model, time the fit alone, save it and report its terms."""
     rows = pricing.clean_raw(_listings(spark, folder))
     train, _ = pricing.split_rows(rows)
-    train = train.select(*RAW_FEATURES, "price").persist()
-    train.count()
-    started = time.perf_counter()
-    fitted = model.fit_price_model(train, RAW_FEATURES)
-    log.info("fitted the raw price model in %.3f s", time.perf_counter() - started)
-    train.unpersist()
+    with pricing.parsed_once(train.select(*RAW_FEATURES, "price")) as kept:
+        kept.count()
+        started = time.perf_counter()
+        fitted = model.fit_price_model(kept, RAW_FEATURES)
+        log.info("fitted the raw price model in %.3f s", time.perf_counter() - started)
     model.save_model(fitted, f"{run_folder(spark, 'raw_price_model')}/model")
     return model.model_terms(spark, fitted, RAW_FEATURES)
 
@@ -240,7 +244,11 @@ def feature_price_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def held_out_first_page(spark: SparkSession, folder: str) -> DataFrame:
     """First 50 held-out listings by make with learned predictions."""
-    fitted, rows = pricing.fit_scaled(_listings(spark, folder))
+    with pricing.parsed_once(cleaning.clean_listings(_listings(spark, folder), "eleven")) as clean:
+        ranges = features.scaling_ranges(clean)
+        train, _ = pricing.split_rows(pricing.clean_and_scale(None, ranges, clean=clean))
+        fitted = model.fit_price_model(train, SCALED_FEATURES)
+    rows = pricing.clean_and_scale(_listings(spark, folder), ranges)
     _, test = pricing.split_rows(rows)
     scored = model.score_with_model(test, fitted, SCALED_FEATURES)
     top = scored.orderBy(
@@ -262,8 +270,13 @@ def held_out_first_page(spark: SparkSession, folder: str) -> DataFrame:
 # Publishing ----------------------------------------------------------
 
 
-def _conformed_fixed(spark, folder):
-    scored = pricing.scored_test_rows(_listings(spark, folder), _terms(spark, folder))
+def _conformed_fixed(spark, folder, clean=None):
+    listings = _listings(spark, folder)
+    if clean is None:
+        scored = pricing.scored_test_rows(listings, _terms(spark, folder))
+    else:
+        _, test = pricing.split_rows(pricing.clean_and_scale(None, clean=clean))
+        scored = model.score_with_terms(test, _terms(spark, folder), pricing.SCALED_MODEL_ID, SCALED_FEATURES)
     return publish.conform_rows(scored)
 
 
@@ -297,24 +310,26 @@ def append_new_vins(spark: SparkSession, folder: str) -> DataFrame:
 def publish_with_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Publish held-out rows scored by the stored scaled model; returns the appended rows."""
     run = run_folder(spark, "publish_fixed_model")
-    return pricing.publish_rows(spark, _conformed_fixed(spark, folder), _stored(spark, folder), f"{run}/predictions", run)
+    with pricing.parsed_once(cleaning.clean_listings(_listings(spark, folder), "eleven")) as clean:
+        conformed = _conformed_fixed(spark, folder, clean)
+        return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", run)
 
 
 def _train_score_publish(spark: SparkSession, folder: str, random: bool) -> DataFrame:
-    listings = _listings(spark, folder)
-    rows = pricing.clean_and_scale(listings)
-    if random:
-        train, test = features.random_split(rows, (0.7, 0.3))
-    else:
-        train, test = pricing.split_rows(rows)
-    fitted = model.fit_price_model(train, SCALED_FEATURES)
     run = run_folder(spark, "train_score_publish")
-    terms = model.model_terms(spark, fitted, SCALED_FEATURES)
-    terms.write.parquet(f"{run}/model_terms")
-    log.info("price model terms: %s", [(r.term, r.value) for r in terms.collect()])
-    scored = model.score_with_model(test, fitted, SCALED_FEATURES)
-    conformed = publish.conform_rows(scored)
-    return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", run)
+    with pricing.parsed_once(cleaning.clean_listings(_listings(spark, folder), "eleven")) as clean:
+        rows = pricing.clean_and_scale(None, clean=clean)
+        if random:
+            train, test = features.random_split(rows, (0.7, 0.3))
+        else:
+            train, test = pricing.split_rows(rows)
+        fitted = model.fit_price_model(train, SCALED_FEATURES)
+        terms = model.model_terms(spark, fitted, SCALED_FEATURES)
+        terms.write.parquet(f"{run}/model_terms")
+        log.info("price model terms: %s", [(r.term, r.value) for r in spark.read.parquet(f"{run}/model_terms").collect()])
+        scored = model.score_with_model(test, fitted, SCALED_FEATURES)
+        conformed = publish.conform_rows(scored)
+        return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", run)
 
 
 def train_score_publish_prices(spark: SparkSession, folder: str) -> DataFrame:
