@@ -13,6 +13,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Marks nulls on read.  Spark's default null marker is the empty string,
+# which would also turn a quoted empty field ("") into null; with this
+# marker only an unquoted empty field is null.
+NULL_MARK = "\u0000"
+
 # Five-digit file number in a part file's name: part-NNNNN-<uuid>-c000.csv.
 FILE_NUMBER_PATTERN = r"part-([0-9]{5})"
 
@@ -32,9 +37,10 @@ def read_listings_csv(spark: SparkSession, paths, multi_line: bool = True, **opt
 
     Header names are kept as written and extra columns are tolerated.
     Quoted fields may contain commas, doubled quotes and newlines.  An
-    empty unquoted field reads as null; spaces are kept byte for byte.
+    empty unquoted field reads as null and a quoted empty field as the
+    empty string; spaces are kept byte for byte.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("nullValue", NULL_MARK)
     if multi_line:
         reader = reader.option("multiLine", True).option("escape", '"')
     for k, v in options.items():
@@ -86,6 +92,7 @@ def read_csv_with_schema(spark: SparkSession, path: str, columns: Sequence[str],
     return (
         spark.read.schema(ddl)
         .option("header", header)
+        .option("nullValue", NULL_MARK)
         .option("multiLine", True)
         .option("escape", '"')
         .csv(path)
