@@ -7,9 +7,9 @@ Each visitor session keeps a page size (starting at 50) and a search term.
 term.  A submitted size that isn't made of digits is refused and changes
 nothing.
 
-The state after each request is a running fold, so it is expressed with
-running window aggregates per session: the last size that was set, the
-number of +25 steps since then, and the last term that was set.
+The state after each request is a running fold, expressed with running
+window aggregates: the last size that was set, the number of +25 steps
+since then, and the last term that was set.
 """
 
 from __future__ import annotations
@@ -60,28 +60,86 @@ def request_effects(requests: DataFrame) -> DataFrame:
     )
 
 
-def replay_states(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int = PAGE_STEP) -> DataFrame:
-    """Page size and filter of every request after replaying its session."""
+def replay_states(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int = PAGE_STEP, chunks: int | None = None) -> DataFrame:
+    """Page size and filter of every request after replaying its session.
+
+    A two-level scan, so a session holding a large share of all requests
+    is still spread over many tasks:
+
+    1. The log's time span is cut into `chunks` equal slices (default: the
+       shuffle partition count); a request's chunk is its slice, a pure
+       function of its time, so every part of the plan agrees on it and
+       chunks follow request order.
+    2. Within each (session, chunk), running aggregates give the chunk's
+       own effect up to each request.
+    3. One summary row per (session, chunk) is folded over the session's
+       earlier chunks into the state each chunk starts from.
+    4. Each request combines its chunk's starting state with its own
+       running effect.
+    """
     order = ["requested_at", "request_id"]
+    n = chunks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    micros = F.unix_micros("requested_at")
+    low, high = requests.agg(F.min(micros), F.max(micros)).first()
+    width = max(1, -(-((high or 0) - (low or 0) + 1) // n))
+    effects = request_effects(requests)
+    ranged = effects.withColumn("chunk", F.floor((micros - F.lit(low or 0)) / F.lit(width)).cast("int"))
     running = (
-        Window.partitionBy("session_id")
+        Window.partitionBy("session_id", "chunk")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    effects = request_effects(requests).withColumn("adds_so_far", F.sum("adds").over(running))
-    state = effects.select(
+    counted = ranged.withColumn("adds_so_far", F.sum("adds").over(running))
+    local = counted.select(
         "*",
         F.last("set_size", ignorenulls=True).over(running).alias("last_size"),
         F.last(F.when(F.col("set_size").isNotNull(), F.col("adds_so_far")), ignorenulls=True)
         .over(running)
         .alias("adds_at_size"),
-        F.coalesce(F.last("set_term", ignorenulls=True).over(running), F.lit("")).alias("term"),
+        F.last("set_term", ignorenulls=True).over(running).alias("last_term"),
+    )
+    last_in_chunk = F.struct(*[F.col(c) for c in order])
+    summaries = local.groupBy("session_id", "chunk").agg(
+        F.max_by(F.struct("adds_so_far", "last_size", "adds_at_size", "last_term"), last_in_chunk).alias("s")
     )
-    limit = F.coalesce(F.col("last_size").cast("bigint"), F.lit(start_limit).cast("bigint")) + F.lit(step) * (
-        F.col("adds_so_far") - F.coalesce(F.col("adds_at_size"), F.lit(0))
+    earlier = Window.partitionBy("session_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    folded = summaries.select(
+        "session_id",
+        "chunk",
+        F.col("s.adds_so_far").alias("chunk_adds"),
+        F.col("s.last_size").alias("chunk_size"),
+        (F.col("s.adds_so_far") - F.col("s.adds_at_size")).alias("adds_after_size"),
+        F.col("s.last_term").alias("chunk_term"),
+    ).withColumn("adds_before", F.coalesce(F.sum("chunk_adds").over(earlier), F.lit(0)))
+    sized = F.when(F.col("chunk_size").isNotNull(), F.struct("chunk_size", "adds_after_size", "adds_before", "chunk_adds"))
+    incoming = folded.select(
+        "session_id",
+        "chunk",
+        F.last(sized, ignorenulls=True).over(earlier).alias("set"),
+        "adds_before",
+        F.last("chunk_term", ignorenulls=True).over(earlier).alias("in_term"),
+    ).select(
+        "session_id",
+        "chunk",
+        F.col("set.chunk_size").alias("in_size"),
+        # +25 steps between the last size set before this chunk and the chunk start.
+        F.when(
+            F.col("set").isNotNull(),
+            F.col("set.adds_after_size") + F.col("adds_before") - F.col("set.adds_before") - F.col("set.chunk_adds"),
+        )
+        .otherwise(F.col("adds_before"))
+        .alias("in_adds"),
+        "in_term",
     )
+    state = local.join(incoming, on=["session_id", "chunk"], how="left")
+    base = F.coalesce(F.col("in_size").cast("bigint"), F.lit(start_limit).cast("bigint"))
+    limit = F.when(
+        F.col("last_size").isNotNull(),
+        F.col("last_size").cast("bigint") + F.lit(step) * (F.col("adds_so_far") - F.col("adds_at_size")),
+    ).otherwise(base + F.lit(step) * (F.coalesce("in_adds", F.lit(0)) + F.col("adds_so_far")))
+    term = F.coalesce(F.col("last_term"), F.col("in_term"), F.lit(""))
     term_filter = (
-        F.when((F.col("own_filter") == "term") & (F.col("term") != ""), F.col("term"))
+        F.when((F.col("own_filter") == "term") & (term != ""), term)
         .when(F.col("own_filter") == "search", F.col("set_term"))
     )
     return state.select(

@@ -124,3 +124,44 @@ def test_streaming_step_matches_batch_replay(spark):
         status, page_limit, term_filter, limit, term = step(limit, term, a, s, n)
         out.append((status, page_limit, term_filter))
     assert out == [("ok", 50, None), ("ok", 10, "Model7"), ("ok", 35, "Model7"), ("invalid_size", None, None)]
+
+
+def test_hot_session_split_into_chunks_matches_brute_force(spark):
+    import random
+
+    from listing_analytics.streaming.requests import step
+
+    random.seed(3)
+    # Made-up request log: one session holds most requests, with odd sizes and searches.
+    actions = [
+        ("open", None, None),
+        ("load_more", None, None),
+        ("submit", "Model7", ""),
+        ("submit", "", "30"),
+        ("submit", "Search Car Model...", " 75"),
+        ("submit", "Other", "abc"),
+        ("submit", None, "-1"),
+        ("submit", "Model7", "5"),
+    ]
+    base = dt.datetime(2021, 8, 1)
+    rows, rid = [], 0
+    for session, n in [(1, 900), (2, 40), (3, 25)]:
+        for i in range(n):
+            rid += 1
+            a, s, ln = random.choice(actions)
+            rows.append((rid, session, base + dt.timedelta(seconds=i // 3), a, s, ln))
+    random.shuffle(rows)
+    log = spark.createDataFrame(
+        rows, "request_id bigint, session_id bigint, requested_at timestamp, action string, model_search string, load_num string"
+    )
+    got = {
+        r.request_id: (r.status, r.page_limit, r.term_filter)
+        for r in requests.replay_states(log, chunks=24).collect()
+    }
+    want = {}
+    for session in (1, 2, 3):
+        limit, term = 50, ""
+        for r in sorted((r for r in rows if r[1] == session), key=lambda r: (r[2], r[0])):
+            status, page_limit, term_filter, limit, term = step(limit, term, r[3], r[4], r[5])
+            want[r[0]] = (status, page_limit, term_filter)
+    assert got == want
