@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.numbers import round_half_even_exact
 from listing_analytics.functions.text import features_text
-from listing_analytics.operators import browse, cleaning, features, lines, model, publish, requests, tables
+from listing_analytics.operators import browse, cleaning, features, lines, model, publish, reports, requests, tables
 from listing_analytics.plans import pricing
 from listing_analytics.schema import (
     ELEVEN_COLUMNS,
@@ -479,3 +479,16 @@ def listing_table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     return table_profile(spark, _listings(spark, folder))
 
+
+
+# Reports --------------------------------------------------------------
+
+
+def accuracy_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """How close the published predictions are, per make."""
+    return reports.accuracy_by_make(_stored(spark, folder))
+
+
+def listing_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, exact repeats and pricing-ready rows of each arriving export file."""
+    return reports.listing_quality_by_file(_listings(spark, folder))
