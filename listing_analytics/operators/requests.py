@@ -174,20 +174,22 @@ def replay_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
     return with_page_rows(replay_states(requests), predictions)
 
 
-def ranked_pages(predictions: DataFrame, models: DataFrame, depth_all: int, depth_model: int) -> tuple[DataFrame, DataFrame]:
+def ranked_pages(predictions: DataFrame, models: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """Rows numbered in page order: over the whole table and within each model.
 
-    Only as many ranks as the longest page needs are kept.  The whole-table
-    ranking is a top-k; the per-model ranking is ``row_number() <= k``,
-    which Spark limits inside each task before the shuffle, so a model
-    holding a large share of rows is cut down before it moves.
+    Only as many ranks as the longest page can need are kept.  The
+    whole-table ranking is a top-k; the per-model ranking is
+    ``row_number() <= k``, which Spark limits inside each task before the
+    shuffle, so a model holding a large share of rows is cut down before it
+    moves.  Labels are made here, once per ranked row.
     """
     columns = ["vin", "make", "model", "difference"]
-    top_all = number_rows_limited(predictions.select(*columns), depth_all)
+    top_all = number_rows_limited(predictions.select(*columns), depth)
     wanted = predictions.select(*columns).join(models, on="model", how="left_semi")
     w = Window.partitionBy("model").orderBy(*page_order())
-    top_model = wanted.withColumn("idx", F.row_number().over(w)).where(F.col("idx") <= F.lit(depth_model))
-    return top_all, top_model
+    top_model = wanted.withColumn("idx", F.row_number().over(w)).where(F.col("idx") <= F.lit(depth))
+    label = percent_label("difference").alias("accuracy_text")
+    return top_all.select("*", label), top_model.select("*", label)
 
 
 def number_rows_limited(rows: DataFrame, depth: int) -> DataFrame:
@@ -196,6 +198,22 @@ def number_rows_limited(rows: DataFrame, depth: int) -> DataFrame:
     return top.withColumn("idx", F.row_number().over(Window.orderBy(*page_order())))
 
 
+def page_depth_bound(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int = PAGE_STEP) -> int:
+    """An upper bound on any request's page size, from per-session counts.
+
+    No page is longer than the largest size a session sets (or the start
+    size) plus one step for every growing request of that session.  This
+    takes one partial aggregation, not a replay.
+    """
+    effects = request_effects(requests)
+    per_session = effects.groupBy("session_id").agg(
+        F.greatest(F.max("set_size").cast("bigint"), F.lit(start_limit).cast("bigint")).alias("base"),
+        F.sum("adds").alias("adds"),
+    )
+    bound = per_session.agg(F.max(F.col("base") + F.lit(step) * F.col("adds"))).first()[0]
+    return int(min(bound or 0, 2**31 - 1))
+
+
 def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every row each logged request's page shows, numbered from 1.
 
@@ -205,20 +223,18 @@ def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
     """
     states = replay_page_requests(requests, predictions).where(F.col("n_rows") > 0)
     states = states.select("request_id", "term_filter", "n_rows")
-    depths = states.groupBy(F.col("term_filter").isNull().alias("unfiltered")).agg(F.max("n_rows").alias("depth")).collect()
-    depth = {r["unfiltered"]: int(r["depth"]) for r in depths}
     models = states.where(F.col("term_filter").isNotNull()).select(F.col("term_filter").alias("model")).distinct()
-    top_all, top_model = ranked_pages(predictions, models, depth.get(True, 0), depth.get(False, 0))
+    top_all, top_model = ranked_pages(predictions, models, page_depth_bound(requests))
     positions = states.select(
         "request_id", "term_filter", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("idx")
     )
+    columns = ["request_id", "idx", "vin", "make", "model", "difference", "accuracy_text"]
     unfiltered = positions.where(F.col("term_filter").isNull()).drop("term_filter").join(top_all, on="idx")
     filtered = positions.where(F.col("term_filter").isNotNull()).join(
         top_model.withColumnRenamed("model", "term_filter"), on=["term_filter", "idx"]
     ).withColumnRenamed("term_filter", "model")
-    columns = ["request_id", "idx", "vin", "make", "model", "difference"]
     answered = unfiltered.select(*columns).unionByName(filtered.select(*columns))
-    return answered.withColumn("accuracy_text", percent_label("difference")).withColumn("idx", F.col("idx").cast("int"))
+    return answered.withColumn("idx", F.col("idx").cast("int"))
 
 
 def search_term_match_counts(requests: DataFrame, predictions: DataFrame) -> DataFrame:

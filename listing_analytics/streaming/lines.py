@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import contains_keyword
 from listing_analytics.operators.lines import DEFAULT_KEYWORD
-from listing_analytics.streaming.batches import batch_output, file_stream, read_batches, run_until_caught_up
+from listing_analytics.streaming.batches import batch_output, file_stream, read_batches
 
 
 def keyword_counts_stream(lines: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
@@ -23,14 +23,14 @@ def keyword_counts_stream(lines: DataFrame, keyword: str = DEFAULT_KEYWORD) -> D
 
 
 def count_keyword_lines_as_they_arrive(
-    spark: SparkSession, source: str, schema, folder: str, keyword: str = DEFAULT_KEYWORD
+    spark: SparkSession, source: str, schema, folder: str, keyword: str = DEFAULT_KEYWORD, files_per_batch: int = 8
 ) -> DataFrame:
     """Keep per-file counts current as files of lines arrive; returns the latest counts.
 
     Each batch writes the files whose counts changed; the current count of
     a file is the one from its latest batch.
     """
-    counts = keyword_counts_stream(file_stream(spark, source, schema), keyword)
+    counts = keyword_counts_stream(file_stream(spark, source, schema, files_per_batch=files_per_batch), keyword)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(batch_output(f"{folder}/counts", batch_id))

@@ -82,10 +82,10 @@ def session_states(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests_as_they_arrive(
-    spark: SparkSession, source: str, schema, predictions: DataFrame, folder: str
+    spark: SparkSession, source: str, schema, predictions: DataFrame, folder: str, files_per_batch: int = 8
 ) -> DataFrame:
     """Replay arriving requests; returns the state of every request so far."""
-    states = session_states(file_stream(spark, source, schema))
+    states = session_states(file_stream(spark, source, schema, files_per_batch=files_per_batch))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with_page_rows(batch, predictions).write.parquet(batch_output(f"{folder}/answers", batch_id))
