@@ -89,7 +89,13 @@ def replay_states(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = ranged.withColumn("adds_so_far", F.sum("adds").over(running))
+    whole_chunk = Window.partitionBy("session_id", "chunk")
+    counted = ranged.select(
+        "*",
+        F.sum("adds").over(running).alias("adds_so_far"),
+        F.count(F.lit(1)).over(running).alias("position"),
+        F.count(F.lit(1)).over(whole_chunk).alias("chunk_rows"),
+    )
     local = counted.select(
         "*",
         F.last("set_size", ignorenulls=True).over(running).alias("last_size"),
@@ -98,18 +104,17 @@ def replay_states(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int
         .alias("adds_at_size"),
         F.last("set_term", ignorenulls=True).over(running).alias("last_term"),
     )
-    last_in_chunk = F.struct(*[F.col(c) for c in order])
-    summaries = local.groupBy("session_id", "chunk").agg(
-        F.max_by(F.struct("adds_so_far", "last_size", "adds_at_size", "last_term"), last_in_chunk).alias("s")
-    )
+    # The last request of a chunk carries the chunk's whole effect; it is
+    # picked on the existing partitioning, with no aggregation or shuffle.
+    summaries = local.where(F.col("position") == F.col("chunk_rows"))
     earlier = Window.partitionBy("session_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     folded = summaries.select(
         "session_id",
         "chunk",
-        F.col("s.adds_so_far").alias("chunk_adds"),
-        F.col("s.last_size").alias("chunk_size"),
-        (F.col("s.adds_so_far") - F.col("s.adds_at_size")).alias("adds_after_size"),
-        F.col("s.last_term").alias("chunk_term"),
+        F.col("adds_so_far").alias("chunk_adds"),
+        F.col("last_size").alias("chunk_size"),
+        (F.col("adds_so_far") - F.col("adds_at_size")).alias("adds_after_size"),
+        F.col("last_term").alias("chunk_term"),
     ).withColumn("adds_before", F.coalesce(F.sum("chunk_adds").over(earlier), F.lit(0)))
     sized = F.when(F.col("chunk_size").isNotNull(), F.struct("chunk_size", "adds_after_size", "adds_before", "chunk_adds"))
     incoming = folded.select(
@@ -223,18 +228,25 @@ def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
     """
     states = replay_page_requests(requests, predictions).where(F.col("n_rows") > 0)
     states = states.select("request_id", "term_filter", "n_rows")
-    models = states.where(F.col("term_filter").isNotNull()).select(F.col("term_filter").alias("model")).distinct()
+    # Every filter is some submitted search text, so these cover all filters
+    # without running the replay a second time.
+    models = request_effects(requests).where(F.col("set_term").isNotNull()).select(F.col("set_term").alias("model")).distinct()
     top_all, top_model = ranked_pages(predictions, models, page_depth_bound(requests))
     positions = states.select(
         "request_id", "term_filter", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("idx")
     )
-    columns = ["request_id", "idx", "vin", "make", "model", "difference", "accuracy_text"]
-    unfiltered = positions.where(F.col("term_filter").isNull()).drop("term_filter").join(top_all, on="idx")
-    filtered = positions.where(F.col("term_filter").isNotNull()).join(
-        top_model.withColumnRenamed("model", "term_filter"), on=["term_filter", "idx"]
-    ).withColumnRenamed("term_filter", "model")
-    answered = unfiltered.select(*columns).unionByName(filtered.select(*columns))
-    return answered.withColumn("idx", F.col("idx").cast("int"))
+    # One ranked set keyed by (filter, position); the unfiltered ranking has
+    # a null filter and is matched with null-safe equality, in one join.
+    ranked = top_all.withColumn("page_filter", F.lit(None).cast("string")).unionByName(
+        top_model.withColumn("page_filter", F.col("model"))
+    ).withColumnRenamed("idx", "page_idx")
+    answered = positions.join(
+        ranked,
+        F.col("term_filter").eqNullSafe(F.col("page_filter")) & (F.col("idx") == F.col("page_idx")),
+    )
+    return answered.select(
+        "request_id", F.col("idx").cast("int").alias("idx"), "vin", "make", "model", "difference", "accuracy_text"
+    )
 
 
 def search_term_match_counts(requests: DataFrame, predictions: DataFrame) -> DataFrame:
