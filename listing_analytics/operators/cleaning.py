@@ -49,9 +49,19 @@ def cast_measures(
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null, or a NaN measure, in any of `columns`.
 
-    Infinity is kept.  Repeated rows are kept.
+    Infinity is kept.  Repeated rows are kept.  For a floating-point column
+    the test is ``NOT isnan(coalesce(x, NaN))``: one reference to `x`, so
+    when Catalyst pushes the filter below the projection that parses `x`,
+    the parse is repeated once rather than twice.
     """
-    return df.dropna(how="any", subset=list(columns))
+    types = dict(df.dtypes)
+    keep = F.lit(True)
+    for c in columns:
+        if types[c] in ("double", "float"):
+            keep = keep & ~F.isnan(F.coalesce(F.col(c), F.lit(float("nan"))))
+        else:
+            keep = keep & F.col(c).isNotNull()
+    return df.where(keep)
 
 
 def derive_age(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
