@@ -120,8 +120,19 @@ def as_prediction_rows(accepted: DataFrame) -> DataFrame:
 
 
 def new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "vin") -> DataFrame:
-    """Rows of `batch` whose key is not in `stored` (an insert-only merge)."""
-    return batch.join(stored.select(key), on=key, how="left_anti")
+    """Rows of `batch` whose key is not in `stored` (an insert-only merge).
+
+    The stored table grows with every run while a batch is usually much
+    smaller, and a left anti join can't broadcast its left side.  So the
+    stored keys that also occur in the batch are found first, with a semi
+    join whose build side is the batch's distinct keys: adaptive execution
+    broadcasts that side when it measures it small, and the stored table
+    is then scanned without being shuffled.  The batch is anti-joined with
+    that small set.
+    """
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    present = stored.select(key).join(batch_keys, on=key, how="left_semi")
+    return batch.join(present, on=key, how="left_anti")
 
 
 def publishable_rows(
