@@ -3,15 +3,17 @@
 A page is a top-k by make (binary text order, nulls last) then VIN, so
 Spark plans it as ``TakeOrderedAndProject``: each task keeps its own k
 best rows and only those reach the final merge.  Numbering happens after
-the limit, on at most k rows.
+the limit, on at most k rows.  Very long pages are numbered by a global
+sort instead (see ``ranking``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import percent_label
+from listing_analytics.operators.ranking import first_rows
 from listing_analytics.schema import PAGE_COLUMNS, PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
 
@@ -55,19 +57,12 @@ def with_accuracy_label(df: DataFrame) -> DataFrame:
     return df.withColumn("accuracy_text", percent_label("difference"))
 
 
-def number_rows(top: DataFrame) -> DataFrame:
-    """Number an already limited page 1..n in page order."""
-    w = Window.orderBy(*page_order())
-    return top.withColumn("idx", F.row_number().over(w))
-
-
 def page(predictions: DataFrame, term: str | None = None, limit=PAGE_LIMIT) -> DataFrame:
     """One result page: optional exact model filter, ordered, limited, numbered."""
     size = page_size(limit)
     model = search_filter(term)
     rows = filter_by_model(predictions, model) if model is not None else predictions
-    top = rows.orderBy(*page_order()).limit(size)
-    return with_accuracy_label(number_rows(top)).select(*PAGE_COLUMNS)
+    return with_accuracy_label(first_rows(rows, page_order(), size)).select(*PAGE_COLUMNS)
 
 
 def first_page(predictions: DataFrame, limit=PAGE_LIMIT) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import percent_label
 from listing_analytics.operators.browse import page_order
+from listing_analytics.operators.ranking import first_rows
 from listing_analytics.schema import PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
 # A submitted page size: ASCII digits with optional surrounding white space.
@@ -186,23 +187,17 @@ def ranked_pages(predictions: DataFrame, models: DataFrame, depth: int) -> tuple
     whole-table ranking is a top-k; the per-model ranking is
     ``row_number() <= k``, which Spark limits inside each task before the
     shuffle, so a model holding a large share of rows is cut down before it
-    moves.  Labels are made here, once per ranked row.
+    moves.  Very long pages switch to a global sort (see ``ranking``).
+    Labels are made here, once per ranked row.
     """
     columns = ["vin", "make", "model", "difference"]
-    top_all = number_rows_limited(predictions.select(*columns), depth)
+    top_all = first_rows(predictions.select(*columns), page_order(), depth)
     wanted = predictions.select(*columns).join(models, on="model", how="left_semi")
-    w = Window.partitionBy("model").orderBy(*page_order())
-    top_model = wanted.withColumn("idx", F.row_number().over(w)).where(F.col("idx") <= F.lit(depth))
+    top_model = first_rows(wanted, page_order(), depth, group="model")
     label = percent_label("difference").alias("accuracy_text")
     return top_all.select("*", label), top_model.select("*", label)
 
 
-def number_rows_limited(rows: DataFrame, depth: int) -> DataFrame:
-    """The first `depth` rows in page order, numbered from 1."""
-    top = rows.orderBy(*page_order()).limit(depth)
-    return top.withColumn("idx", F.row_number().over(Window.orderBy(*page_order())))
-
-
 def page_depth_bound(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int = PAGE_STEP) -> int:
     """An upper bound on any request's page size, from per-session counts.
 

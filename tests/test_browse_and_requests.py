@@ -165,3 +165,27 @@ def test_hot_session_split_into_chunks_matches_brute_force(spark):
             status, page_limit, term_filter, limit, term = step(limit, term, r[3], r[4], r[5])
             want[r[0]] = (status, page_limit, term_filter)
     assert got == want
+
+
+def test_long_pages_are_numbered_by_a_global_sort(spark, sf001, monkeypatch):
+    from listing_analytics.operators import ranking
+
+    preds = spark.read.parquet(f"{sf001}/stored_predictions.parquet")
+    log = spark.read.parquet(f"{sf001}/page_requests.parquet")
+    short_page = sorted(browse.page(preds, None, 300).collect())
+    short_answers = sorted(requests.answer_page_requests(log, preds).collect())
+    monkeypatch.setattr(ranking, "LONG_PAGE", 0)
+    assert sorted(browse.page(preds, None, 300).collect()) == short_page
+    assert sorted(requests.answer_page_requests(log, preds).collect()) == short_answers
+
+
+def test_ordered_positions_split_one_large_group(spark):
+    from listing_analytics.operators.ranking import ordered_positions
+
+    # Made-up rows: group "a" holds most of them.
+    rows = [("a" if i % 10 else "b", i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(7)
+    got = ordered_positions(df, [F.col("v").desc()], group="g").collect()
+    for g in ("a", "b"):
+        values = sorted((r.v for r in got if r.g == g), reverse=True)
+        assert sorted((r.idx, r.v) for r in got if r.g == g) == list(enumerate(values, start=1))
