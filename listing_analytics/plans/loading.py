@@ -18,12 +18,20 @@ from listing_analytics.operators import tables
 from listing_analytics.sources.files import file_number
 
 
-def listing_file_reader(listings: DataFrame) -> Callable[[int], DataFrame]:
-    """Rows of file N of a listings table, told apart by ``source_file``."""
+def listing_file_reader(listings: DataFrame, numbers: Iterable[int], staging: str) -> Callable[[int], DataFrame]:
+    """Rows of file N of a listings table, told apart by ``source_file``.
+
+    The chosen files' rows are staged once under `staging`, partitioned by
+    file number, so each later turn reads only its own partition instead of
+    scanning the whole table again.
+    """
+    wanted = sorted(set(numbers))
     numbered = listings.withColumn("file_no", file_number(F.col("source_file")))
+    numbered.where(F.col("file_no").isin(wanted)).write.partitionBy("file_no").parquet(staging)
+    staged = listings.sparkSession.read.schema(numbered.schema).parquet(staging)
 
     def read(n: int) -> DataFrame:
-        return numbered.where(F.col("source_file").startswith(f"part-{n:05d}")).where(F.col("file_no") == n)
+        return staged.where(F.col("file_no") == n)
 
     return read
 

@@ -419,7 +419,9 @@ def load_listing_files_in_turn(spark: SparkSession, folder: str) -> DataFrame:
     from listing_analytics.plans.loading import load_files_in_turn, listing_file_reader
 
     run = run_folder(spark, "listing_files")
-    stored = load_files_in_turn(spark, listing_file_reader(_listings(spark, folder)), range(10, 25), run)
+    numbers = range(10, 25)
+    reader = listing_file_reader(_listings(spark, folder), numbers, f"{run}/staged")
+    stored = load_files_in_turn(spark, reader, numbers, run)
     return stored.select("vin", "listing_id", "make_name", "model_name", "price", "file_no")
 
 

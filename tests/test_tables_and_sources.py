@@ -68,7 +68,7 @@ def test_add_drop_and_widen_columns(spark, tmp_path):
 
 
 def test_loading_resumes_after_a_stop(spark, sf001, tmp_path):
-    reader = listing_file_reader(spark.read.parquet(f"{sf001}/listings.parquet"))
+    reader = listing_file_reader(spark.read.parquet(f"{sf001}/listings.parquet"), range(10, 15), str(tmp_path / "staged"))
     name = unique_name("files")
     load_files_in_turn(spark, reader, range(10, 15), str(tmp_path / "a"), name, stop_after=2)
     resumed = load_files_in_turn(spark, reader, range(10, 15), str(tmp_path / "a"), name)
