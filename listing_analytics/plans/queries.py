@@ -494,3 +494,8 @@ def accuracy_by_make(spark: SparkSession, folder: str) -> DataFrame:
 def listing_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, exact repeats and pricing-ready rows of each arriving export file."""
     return reports.listing_quality_by_file(_listings(spark, folder))
+
+
+def relisting_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Price change and days since the previous snapshot of every relisted car."""
+    return reports.relisting_price_changes(_listings(spark, folder))

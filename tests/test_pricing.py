@@ -171,3 +171,35 @@ def test_publishing_twice_appends_nothing(spark, sf0001, tmp_path):
     quarantined = pricing.quarantined(spark, str(tmp_path / "run1")).count()
     accepted = spark.read.parquet(str(tmp_path / "run1" / "checked")).where("outcome = 'accepted'").count()
     assert quarantined + accepted == conformed.count()
+
+
+def test_relisting_changes_across_time_slices(spark):
+    import datetime as dt
+    import random
+
+    from listing_analytics.operators.reports import relisting_price_changes
+
+    random.seed(5)
+    base = dt.datetime(2021, 1, 4)
+    # Made-up snapshots: one VIN holds most rows, some rows are exact repeats, one time is shared.
+    rows = []
+    for i in range(600):
+        vin = "HOT" if i % 6 else f"V{i % 4}"
+        at = base + dt.timedelta(hours=random.randint(0, 24 * 200))
+        rows.append((1000 + i, vin, f"{random.randint(5, 50) * 1000}.0", at))
+    rows += rows[:20]
+    rows.append((5000, "HOT", "not a price", rows[1][3]))
+    df = spark.createDataFrame(rows, "listing_id bigint, vin string, price string, scraped_at timestamp")
+    got = sorted(
+        (r.vin, r.listing_id, r.previous_listing_id, r.price_change)
+        for r in relisting_price_changes(df, slices=13).collect()
+    )
+    want = []
+    unique = {r[0]: r for r in rows}.values()
+    for vin in {r[1] for r in unique}:
+        seq = sorted((r for r in unique if r[1] == vin), key=lambda r: (r[3], r[0]))
+        for prev, cur in zip(seq, seq[1:]):
+            p = float(cur[2]) if cur[2][0].isdigit() else None
+            q = float(prev[2]) if prev[2][0].isdigit() else None
+            want.append((vin, cur[0], prev[0], None if p is None or q is None else p - q))
+    assert got == sorted(want)
