@@ -1,0 +1 @@
+"""Column expressions: number parsing, exact rounding and text building."""

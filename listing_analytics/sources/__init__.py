@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, listing CSV exports, text files and JDBC tables."""

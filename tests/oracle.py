@@ -25,9 +25,8 @@ def _norm(v):
             return ("nan",)
         return float(v)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark hands back naive local times, DuckDB aware ones; compare instants in UTC.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return Decimal(v)
     if isinstance(v, (list, tuple)):
