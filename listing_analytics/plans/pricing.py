@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.operators import cleaning, features, model, publish
-from listing_analytics.schema import RAW_FEATURES, SCALED_FEATURES, SCALED_INPUTS
+from listing_analytics.schema import PREDICTION_COLUMNS, RAW_FEATURES, SCALED_FEATURES, SCALED_INPUTS
 
 SCALED_MODEL_ID = 1
 RAW_MODEL_ID = 2
@@ -105,8 +105,10 @@ def publish_rows(
     `target` by earlier runs count as stored too, so a rerun appends
     nothing.  The run folder receives, in one pass over the input, every
     checked row under ``checked/outcome=<accepted or reason>`` (the
-    rejected ones are the quarantine), then the rows this run appends
-    under ``appended``.  Returns the appended rows as written.
+    rejected ones are the quarantine).  The new rows are written once,
+    straight into their own partition ``<target>/run=<run name>``: it did
+    not exist when the stored VINs were listed, so appending cannot change
+    what this run compares against.  Returns the appended rows as written.
     """
     checked = f"{run}/checked"
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
@@ -118,11 +120,15 @@ def publish_rows(
     existing = _existing(spark, target)
     if existing is not None:
         current = current.unionByName(existing.select("vin"))
-    appended = f"{run}/appended"
+    run_name = run.rstrip("/").rsplit("/", 1)[-1].replace("=", "-")
+    appended = f"{target}/run={run_name}"
     publish.publishable_rows(accepted, current, order).write.parquet(appended)
-    fresh = spark.read.parquet(appended)
-    fresh.write.mode("append").parquet(target)
-    return fresh
+    return spark.read.parquet(appended)
+
+
+def predictions_table(spark: SparkSession, target: str) -> DataFrame:
+    """Every row appended to `target` by any run, in the table's columns."""
+    return spark.read.parquet(target).select(*PREDICTION_COLUMNS)
 
 
 def quarantined(spark: SparkSession, run: str) -> DataFrame:
