@@ -125,6 +125,30 @@ def store_text_rows(
         fresh.drop(ORDER_COLUMN).write.option("path", location).saveAsTable(table)
 
 
+def has_data(spark: SparkSession, location: str) -> bool:
+    """Whether Parquet data has been written at `location`."""
+    try:
+        spark.read.parquet(location).schema
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True
+
+
+def ensure_table(spark: SparkSession, table: str, location: str) -> bool:
+    """Register the data at `location` as `table` if needed; True if the table exists.
+
+    Lets a new process resume a load whose catalog entry it never saw.
+    """
+    if spark.catalog.tableExists(table):
+        return True
+    if not has_data(spark, location):
+        return False
+    spark.catalog.createTable(table, path=location, source="parquet")
+    return True
+
+
 def append_by_name(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Append `rows` to `table`, matching columns by name rather than position.
 

@@ -8,6 +8,7 @@ not yet completed and reloading a file can never add a VIN twice.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -62,10 +63,9 @@ def load_files_in_turn(
     files, as an interrupted load would.  Returns the stored table, with
     ``file_no`` of the file that stored each VIN.
     """
-    table = table or f"listing_files_{abs(hash(folder)) % 10**12}"
+    table = table or f"listing_files_{hashlib.sha1(folder.encode('utf-8')).hexdigest()[:12]}"
     progress = f"{folder}/completed_files"
-    if not spark.catalog.tableExists(table) and _has_data(spark, f"{folder}/table"):
-        spark.catalog.createTable(table, path=f"{folder}/table", source="parquet")
+    tables.ensure_table(spark, table, f"{folder}/table")
     done = completed_files(spark, progress)
     loaded = 0
     for n in sorted(set(numbers)):
@@ -80,13 +80,3 @@ def load_files_in_turn(
         spark.createDataFrame([(n,)], "file_no int").write.mode("append").parquet(progress)
         loaded += 1
     return spark.table(table)
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.operators import cleaning, features, model, publish
+from listing_analytics.operators import cleaning, features, model, publish, tables
 from listing_analytics.schema import PREDICTION_COLUMNS, RAW_FEATURES, SCALED_FEATURES, SCALED_INPUTS
 
 SCALED_MODEL_ID = 1
@@ -138,9 +138,4 @@ def quarantined(spark: SparkSession, run: str) -> DataFrame:
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet folder at `path`, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # a folder that does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return spark.read.parquet(path) if tables.has_data(spark, path) else None
