@@ -55,6 +55,7 @@ def test_percent_label(spark):
 
 
 def test_split_bucket_is_stable_and_null_safe(spark):
+    # Made-up VIN.
     df = spark.createDataFrame([("V0000000000000107",), (None,), ("",)], "vin string")
     got = [r[0] for r in df.select(split_bucket("vin", "42:", 10000)).collect()]
     assert all(0 <= b < 10000 for b in got)

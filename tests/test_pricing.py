@@ -152,6 +152,7 @@ def test_accuracy_and_reject_reasons(spark):
 
 
 def test_first_valid_row_wins_and_stored_vins_stay(spark):
+    # Made-up scored rows: VIN "A" twice, the first with a zero price; "S" already stored.
     rows = [(1, "A", "M", "X", 5000.0, 0.0), (2, "A", "M", "X", 100.0, 100.0), (3, "S", "M", "X", 1.0, 1.0)]
     conformed = publish.conform_rows(_scored(spark, rows))
     stored = spark.createDataFrame([("S",)], "vin string")

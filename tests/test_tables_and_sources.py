@@ -21,6 +21,7 @@ def test_csv_keeps_quoted_newlines_only_in_multiline_mode(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_spaces_and_nulls(spark, tmp_path):
+    # Made-up values with padded text, a null, an empty string, quotes and a newline.
     df = spark.createDataFrame([("a ", None, 'x,"y"'), (" b", "", "line\nbreak")], "c1 string, c2 string, c3 string")
     out = str(tmp_path / "out")
     files.write_csv(df, out)
@@ -54,6 +55,7 @@ def test_text_store_rejects_and_keeps_first(spark, tmp_path):
 
 
 def test_add_drop_and_widen_columns(spark, tmp_path):
+    # Made-up stored listing.
     df = spark.createDataFrame([(1, "A", "d", "o")], "listing_id bigint, vin string, description string, major_options string")
     name = unique_name("t")
     tables.store_text_rows(spark, tables.as_text(df), name, str(tmp_path / "t"), str(tmp_path / "c"))
