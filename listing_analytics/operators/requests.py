@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import percent_label
 from listing_analytics.operators.browse import page_order
+from listing_analytics.operators import ranking
 from listing_analytics.operators.ranking import first_rows
 from listing_analytics.schema import PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
@@ -214,6 +215,26 @@ def page_depth_bound(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: i
     return int(min(bound or 0, 2**31 - 1))
 
 
+def page_positions(states: DataFrame, depth: int) -> DataFrame:
+    """One row per request and page position 1..n_rows.
+
+    Short pages are expanded where the request lies.  When pages can be
+    long, positions are first cut into blocks, the blocks are spread over
+    tasks, and each block is expanded there, so one very long page is not
+    generated by a single task.
+    """
+    n = F.col("n_rows").cast("int")
+    if depth <= ranking.LONG_PAGE:
+        return states.select("request_id", "term_filter", F.explode(F.sequence(F.lit(1), n)).alias("idx"))
+    block = max(1, ranking.LONG_PAGE)
+    blocks = states.select(
+        "request_id", "term_filter", "n_rows", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / block).cast("int"))).alias("block")
+    ).repartition("request_id", "block")
+    first = F.col("block") * block + 1
+    last = F.least((F.col("block") + 1) * block, n)
+    return blocks.select("request_id", "term_filter", F.explode(F.sequence(first, last)).alias("idx"))
+
+
 def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every row each logged request's page shows, numbered from 1.
 
@@ -226,10 +247,9 @@ def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
     # Every filter is some submitted search text, so these cover all filters
     # without running the replay a second time.
     models = request_effects(requests).where(F.col("set_term").isNotNull()).select(F.col("set_term").alias("model")).distinct()
-    top_all, top_model = ranked_pages(predictions, models, page_depth_bound(requests))
-    positions = states.select(
-        "request_id", "term_filter", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("idx")
-    )
+    depth = page_depth_bound(requests)
+    top_all, top_model = ranked_pages(predictions, models, depth)
+    positions = page_positions(states, depth)
     # One ranked set keyed by (filter, position); the unfiltered ranking has
     # a null filter and is matched with null-safe equality, in one join.
     ranked = top_all.withColumn("page_filter", F.lit(None).cast("string")).unionByName(
