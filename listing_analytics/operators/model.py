@@ -51,8 +51,13 @@ def price_regression(
 
 
 def fit_price_model(train: DataFrame, features: Sequence[str], **params):
-    """Fit the price regression of `label` on `features` in the given order."""
+    """Fit the price regression of `label` on `features` in the given order.
+
+    An empty training set raises ValueError: there is nothing to fit.
+    """
     label = params.get("label", LABEL)
+    if train.select(label).isEmpty():
+        raise ValueError("no training rows: every listing was incomplete or held out")
     assembled = assemble_features(train.select(*features, label), features)
     return price_regression(features, **params).fit(assembled)
 

@@ -204,3 +204,9 @@ def test_relisting_changes_across_time_slices(spark):
             q = float(prev[2]) if prev[2][0].isdigit() else None
             want.append((vin, cur[0], prev[0], None if p is None or q is None else p - q))
     assert got == sorted(want)
+
+
+def test_fit_on_no_rows_is_a_clear_error(spark):
+    empty = spark.createDataFrame([], ", ".join(f"{c} double" for c in [*SCALED_FEATURES, "price"]))
+    with pytest.raises(ValueError, match="no training rows"):
+        model.fit_price_model(empty, SCALED_FEATURES)
