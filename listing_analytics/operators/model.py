@@ -138,12 +138,12 @@ def transform_with_model(df: DataFrame, model, features: Sequence[str], output:
     return model.setFeaturesCol("__features").setPredictionCol(output).transform(assembled).drop("__features")
 
 
-def save_model(model, path: str, overwrite: bool = False) -> None:
-    """Save a fitted model; an existing folder is an error unless overwriting."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+def save_model(model, path: str) -> None:
+    """Save a fitted model into a new folder; an existing folder is an error.
+
+    Nothing already at `path` is ever replaced.
+    """
+    model.write().save(path)
 
 
 def load_model(path: str):

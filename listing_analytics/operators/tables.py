@@ -27,6 +27,7 @@ from listing_analytics.schema import (
     TEXT_WIDE_VALUE_WIDTH,
     UNUSED_COLUMNS,
 )
+from listing_analytics.workspace import unique_name
 
 ORDER_COLUMN = "__listing_order"
 
@@ -186,9 +187,10 @@ def add_columns(spark: SparkSession, table: str, names: Sequence[str]) -> DataFr
 def swap_in(spark: SparkSession, table: str, rows: DataFrame, location: str, ddl: str | None = None) -> DataFrame:
     """Write `rows` into a new table at `location` and give it `table`'s name.
 
-    The old catalog entry is dropped only after the new data is fully
-    written; the old entry is external, so its files are not touched.
-    With `ddl`, the new table is declared with those column types first.
+    The old table is renamed aside (to ``<table>__previous_<id>``) only
+    after the new data is fully written; nothing is dropped or deleted, so
+    the old data stays available.  With `ddl`, the new table is declared
+    with those column types first.
     """
     staged = f"{table}__next"
     if ddl is None:
@@ -196,7 +198,7 @@ def swap_in(spark: SparkSession, table: str, rows: DataFrame, location: str, ddl
     else:
         spark.sql(f"CREATE TABLE {staged} ({ddl}) USING parquet LOCATION '{location}'")
         rows.write.insertInto(staged)
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {unique_name(table + '__previous')}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     return spark.table(table)
 

@@ -116,7 +116,7 @@ def test_save_twice_fails_and_reload_scores_the_same(spark, sf0001, tmp_path):
     model.save_model(fitted, str(tmp_path / "m"))
     with pytest.raises(Exception):
         model.save_model(fitted, str(tmp_path / "m"))
-    model.save_model(fitted, str(tmp_path / "m"), overwrite=True)
+    assert model.load_model(str(tmp_path / "m")).intercept == fitted.intercept
 
 
 def _scored(spark, rows):
