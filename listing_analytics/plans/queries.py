@@ -499,3 +499,9 @@ def listing_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def relisting_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Price change and days since the previous snapshot of every relisted car."""
     return reports.relisting_price_changes(_listings(spark, folder))
+
+
+def price_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Error summary of the stored scaled model on the held-out listings."""
+    scored = pricing.scored_test_rows(_listings(spark, folder), _terms(spark, folder))
+    return reports.model_evaluation(scored)

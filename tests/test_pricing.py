@@ -210,3 +210,22 @@ def test_fit_on_no_rows_is_a_clear_error(spark):
     empty = spark.createDataFrame([], ", ".join(f"{c} double" for c in [*SCALED_FEATURES, "price"]))
     with pytest.raises(ValueError, match="no training rows"):
         model.fit_price_model(empty, SCALED_FEATURES)
+
+
+def test_model_evaluation_matches_brute_force(spark, sf001):
+    scored = pricing.scored_test_rows(
+        spark.read.parquet(f"{sf001}/listings.parquet"), spark.read.parquet(f"{sf001}/model_terms.parquet")
+    )
+    got = queries.price_model_evaluation(spark, sf001).first()
+    rows = scored.select("prediction", "price").collect()
+    p = np.array([r.prediction for r in rows])
+    y = np.array([r.price for r in rows])
+    e = p - y
+    assert got.n == len(rows)
+    assert np.isclose(got.rmse, np.sqrt(np.mean(e**2)), rtol=1e-9)
+    assert np.isclose(got.mae, np.mean(np.abs(e)), rtol=1e-9)
+    assert np.isclose(got.r2, 1 - np.sum(e**2) / np.sum((y - y.mean()) ** 2), rtol=1e-6)
+    ok = y != 0
+    acc = np.array([round((1 - abs(a - b) / b) * 100, 2) for a, b in zip(p[ok], y[ok])])
+    assert np.isclose(got.mean_accuracy, acc.mean(), rtol=1e-6)
+    assert np.isclose(got.share_close, np.mean(acc >= 90), rtol=1e-9)
