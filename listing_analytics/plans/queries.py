@@ -243,28 +243,28 @@ def feature_price_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out_first_page(spark: SparkSession, folder: str) -> DataFrame:
-    """First 50 held-out listings by make with learned predictions."""
+    """First 50 held-out listings by make with learned predictions.
+
+    The page is written to the run folder while the parsed rows are still
+    held, so reading the result does not parse the listings again.
+    """
+    order = [F.col("make_name").asc_nulls_last(), F.col("vin").asc_nulls_last(), F.col("listing_id")]
+    path = f"{run_folder(spark, 'held_out_first_page')}/page"
     with pricing.parsed_once(cleaning.clean_listings(_listings(spark, folder), "eleven")) as clean:
-        ranges = features.scaling_ranges(clean)
-        train, _ = pricing.split_rows(pricing.clean_and_scale(None, ranges, clean=clean))
+        train, test = pricing.split_rows(pricing.clean_and_scale(None, clean=clean))
         fitted = model.fit_price_model(train, SCALED_FEATURES)
-    rows = pricing.clean_and_scale(_listings(spark, folder), ranges)
-    _, test = pricing.split_rows(rows)
-    scored = model.score_with_model(test, fitted, SCALED_FEATURES)
-    top = scored.orderBy(
-        F.col("make_name").asc_nulls_last(), F.col("vin").asc_nulls_last(), F.col("listing_id")
-    ).limit(50)
-    w = Window.orderBy(F.col("make_name").asc_nulls_last(), F.col("vin").asc_nulls_last(), F.col("listing_id"))
-    return top.select(
-        F.row_number().over(w).alias("idx"),
-        "vin",
-        F.col("make_name").alias("make"),
-        F.col("model_name").alias("model"),
-        "prediction",
-        "price",
-        publish.accuracy_value().alias("perc_diff"),
-        "age",
-    )
+        top = model.score_with_model(test, fitted, SCALED_FEATURES).orderBy(*order).limit(50)
+        top.select(
+            F.row_number().over(Window.orderBy(*order)).alias("idx"),
+            "vin",
+            F.col("make_name").alias("make"),
+            F.col("model_name").alias("model"),
+            "prediction",
+            "price",
+            publish.accuracy_value().alias("perc_diff"),
+            "age",
+        ).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Publishing ----------------------------------------------------------
