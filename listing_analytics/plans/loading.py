@@ -80,3 +80,15 @@ def load_files_in_turn(
         spark.createDataFrame([(n,)], "file_no int").write.mode("append").parquet(progress)
         loaded += 1
     return spark.table(table)
+
+
+def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the load set aside, with their reason, once per file.
+
+    A file reloaded after a stop writes a second attempt; only the first
+    committed attempt of each file is kept.
+    """
+    checked = f"{folder}/checked"
+    rows = spark.read.option("basePath", checked).parquet(checked).where(F.col("outcome") != "accepted")
+    chosen = rows.groupBy("file_no").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, on=["file_no", "attempt"], how="left_semi").drop("attempt")

@@ -77,6 +77,9 @@ def test_loading_resumes_after_a_stop(spark, sf001, tmp_path):
     whole = load_files_in_turn(spark, reader, range(10, 15), str(tmp_path / "b"), unique_name("files"))
     cols = ["vin", "listing_id", "file_no"]
     assert sorted(resumed.select(*cols).collect()) == sorted(whole.select(*cols).collect())
+    from listing_analytics.plans.loading import rejected_rows
+
+    assert rejected_rows(spark, str(tmp_path / "a")).count() == rejected_rows(spark, str(tmp_path / "b")).count()
 
 
 def test_no_python_udf_in_batch_plans(spark, sf001):
