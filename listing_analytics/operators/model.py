@@ -121,8 +121,9 @@ def score_with_terms(df: DataFrame, terms: DataFrame, model_id: int, features: S
     expression with no join and no vector column.
     """
     coefficients, intercept = stored_terms(terms, model_id)
-    if len(coefficients) != len(features):
-        raise ValueError(f"model {model_id} has {len(coefficients)} coefficients for {len(features)} features")
+    names = [t for _, t, _ in coefficients]
+    if names != list(features):
+        raise ValueError(f"model {model_id} has terms {names}, not the features {list(features)}")
     return df.withColumn(output, linear_prediction(features, [v for _, _, v in coefficients], intercept))
 
 

@@ -229,3 +229,12 @@ def test_model_evaluation_matches_brute_force(spark, sf001):
     acc = np.array([round((1 - abs(a - b) / b) * 100, 2) for a, b in zip(p[ok], y[ok])])
     assert np.isclose(got.mean_accuracy, acc.mean(), rtol=1e-6)
     assert np.isclose(got.share_close, np.mean(acc >= 90), rtol=1e-9)
+
+
+def test_stored_model_must_match_the_features(spark, sf0001):
+    terms = spark.read.parquet(f"{sf0001}/model_terms.parquet")
+    rows = pricing.clean_raw(spark.read.parquet(f"{sf0001}/listings.parquet"))
+    with pytest.raises(ValueError, match="not the features"):
+        model.score_with_terms(rows, terms, 2, list(reversed(model_features())))
+    with pytest.raises(ValueError, match="intercept"):
+        model.score_with_terms(rows, terms, 99, model_features())
