@@ -505,3 +505,8 @@ def price_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Error summary of the stored scaled model on the held-out listings."""
     scored = pricing.scored_test_rows(_listings(spark, folder), _terms(spark, folder))
     return reports.model_evaluation(scored)
+
+
+def make_year_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, lowest, exact median and highest clean price per make and model year."""
+    return reports.make_year_price_report(_listings(spark, folder))

@@ -238,3 +238,30 @@ def test_stored_model_must_match_the_features(spark, sf0001):
         model.score_with_terms(rows, terms, 2, list(reversed(model_features())))
     with pytest.raises(ValueError, match="intercept"):
         model.score_with_terms(rows, terms, 99, model_features())
+
+
+def test_make_year_medians_with_one_large_group(spark, sf001):
+    import random
+    import statistics
+
+    from listing_analytics.operators.reports import make_year_price_report
+
+    random.seed(11)
+    listings = spark.read.parquet(f"{sf001}/listings.parquet")
+    base = listings.limit(1).collect()[0].asDict()
+    # Made-up listings: most rows share one make and year; two rows are exact repeats.
+    rows = []
+    for i in range(700):
+        r = dict(base)
+        r.update(listing_id=i, vin=f"V{i:016d}", make_name="Big" if i % 7 else f"Small{i % 3}", year="2015",
+                 price=f"{random.randint(1, 400) * 100}.0")
+        rows.append(r)
+    rows += rows[:2]
+    df = spark.createDataFrame(rows, listings.schema).repartition(9)
+    got = {(r.make_name, r.year): (r.n, r.median_price) for r in make_year_price_report(df).collect()}
+    unique = {r["listing_id"]: r for r in rows}.values()
+    want = {}
+    for make in {r["make_name"] for r in unique}:
+        prices = [float(r["price"]) for r in unique if r["make_name"] == make]
+        want[(make, 2015.0)] = (len(prices), statistics.median(prices))
+    assert got == want
