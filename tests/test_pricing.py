@@ -248,7 +248,8 @@ def test_make_year_medians_with_one_large_group(spark, sf001):
 
     random.seed(11)
     listings = spark.read.parquet(f"{sf001}/listings.parquet")
-    base = listings.limit(1).collect()[0].asDict()
+    clean_id = cleaning.clean_listings(listings).select("listing_id").first()[0]
+    base = listings.where(F.col("listing_id") == clean_id).first().asDict()
     # Made-up listings: most rows share one make and year; two rows are exact repeats.
     rows = []
     for i in range(700):
