@@ -119,30 +119,41 @@ def as_prediction_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "vin") -> DataFrame:
+def new_keys_only(batch: DataFrame, stored: DataFrame, key: str = "vin", batch_keys: DataFrame | None = None) -> DataFrame:
     """Rows of `batch` whose key is not in `stored` (an insert-only merge).
 
-    The stored table grows with every run while a batch is usually much
-    smaller, and a left anti join can't broadcast its left side.  So the
-    stored keys that also occur in the batch are found first, with a semi
-    join whose build side is the batch's distinct keys: adaptive execution
-    broadcasts that side when it measures it small, and the stored table
-    is then scanned without being shuffled.  The batch is anti-joined with
-    that small set.
+    Without `batch_keys` this is a left anti join.  The stored table grows
+    with every run while a batch is usually much smaller, and a left anti
+    join can't broadcast its left side, so callers that can read the
+    batch's keys cheaply (a column of staged rows) pass them as
+    `batch_keys`: the stored keys that occur in the batch are then found
+    with a semi join whose build side is those keys, which adaptive
+    execution broadcasts when it measures it small, so the stored table is
+    scanned without being shuffled; the batch is anti-joined with that
+    small set.
     """
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    present = stored.select(key).join(batch_keys, on=key, how="left_semi")
+    if batch_keys is None:
+        return batch.join(stored.select(key), on=key, how="left_anti")
+    keys = batch_keys.select(key).where(F.col(key).isNotNull()).distinct()
+    present = stored.select(key).join(keys, on=key, how="left_semi")
     return batch.join(present, on=key, how="left_anti")
 
 
 def publishable_rows(
-    conformed: DataFrame, stored: DataFrame | None = None, order: Sequence[str] = ("listing_id",)
+    conformed: DataFrame,
+    stored: DataFrame | None = None,
+    order: Sequence[str] = ("listing_id",),
+    batch_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Accepted rows, one per VIN (first by `order`), minus stored VINs."""
+    """Accepted rows, one per VIN (first by `order`), minus stored VINs.
+
+    `batch_keys`, when given, is a cheap source of the batch's VINs (see
+    :func:`new_keys_only`).
+    """
     accepted = conformed.where(F.col("reject_reason").isNull())
     firsts = first_row_per_key(accepted, "vin", list(order))
     rows = as_prediction_rows(firsts)
-    return new_keys_only(rows, stored) if stored is not None else rows
+    return new_keys_only(rows, stored, batch_keys=batch_keys) if stored is not None else rows
 
 
 def merged_predictions(stored: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -85,12 +85,16 @@ def conform_text_rows(df: DataFrame, key: str = "vin", value_width: int = TEXT_V
 
 
 def new_text_rows(
-    conformed: DataFrame, stored: DataFrame | None = None, key: str = "vin", order: Sequence[str] = (ORDER_COLUMN,)
+    conformed: DataFrame,
+    stored: DataFrame | None = None,
+    key: str = "vin",
+    order: Sequence[str] = (ORDER_COLUMN,),
+    batch_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted rows, the first per key by `order` (listing id), minus stored keys."""
     accepted = conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
     firsts = first_row_per_key(accepted, key, list(order))
-    return new_keys_only(firsts, stored, key) if stored is not None else firsts
+    return new_keys_only(firsts, stored, key, batch_keys) if stored is not None else firsts
 
 
 def store_text_rows(
@@ -119,7 +123,7 @@ def store_text_rows(
     accepted = spark.read.schema(staged.schema).parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
     exists = spark.catalog.tableExists(table)
     stored = spark.table(table) if exists else None
-    fresh = new_text_rows(accepted.withColumn("reject_reason", F.lit(None)), stored, key, order)
+    fresh = new_text_rows(accepted.withColumn("reject_reason", F.lit(None)), stored, key, order, accepted.select(key))
     if exists:
         append_by_name(spark, fresh.drop(ORDER_COLUMN), table)
     else:

@@ -122,7 +122,8 @@ def publish_rows(
         current = current.unionByName(existing.select("vin"))
     run_name = run.rstrip("/").rsplit("/", 1)[-1].replace("=", "-")
     appended = f"{target}/run={run_name}"
-    publish.publishable_rows(accepted, current, order).write.parquet(appended)
+    # The VIN column of the staged rows is a cheap source of the batch's keys.
+    publish.publishable_rows(accepted, current, order, batch_keys=accepted.select("vin")).write.parquet(appended)
     return spark.read.parquet(appended)
 
 
