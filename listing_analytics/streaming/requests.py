@@ -54,7 +54,10 @@ def step(limit: int, term: str, action: str, model_search, load_num):
 def replay_session(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one session's newly arrived requests in time order."""
     limit, term = state.get if state.exists else (PAGE_LIMIT, "")
-    arrived = pd.concat(list(batches), ignore_index=True).sort_values(["requested_at", "request_id"])
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    arrived = pd.concat(frames, ignore_index=True).sort_values(["requested_at", "request_id"])
     out = []
     for row in arrived.itertuples(index=False):
         status, page_limit, term_filter, limit, term = step(limit, term, row.action, row.model_search, row.load_num)
