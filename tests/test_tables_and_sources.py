@@ -103,3 +103,18 @@ def test_profile_counts_rows_and_columns(spark, sf0001):
     assert rows[0].position == 1 and rows[0].n_cols == len(rows)
     assert any(r.column_name == "isCab" for r in rows)
     assert rows[0].n_rows == spark.read.parquet(f"{sf0001}/listings.parquet").count()
+
+
+def test_merge_scans_stored_vins_without_shuffling_them(spark, sf001):
+    from listing_analytics.operators import publish
+    from listing_analytics.plans import pricing
+
+    listings = spark.read.parquet(f"{sf001}/listings.parquet")
+    conformed = publish.conform_rows(pricing.scored_test_rows(listings, spark.read.parquet(f"{sf001}/model_terms.parquet")))
+    accepted = conformed.where("reject_reason IS NULL")
+    stored = spark.read.parquet(f"{sf001}/stored_predictions.parquet")
+    rows = publish.publishable_rows(accepted, stored, batch_keys=accepted.select("vin"))
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    semi = [line for line in plan.split("\n") if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
