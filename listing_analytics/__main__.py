@@ -25,6 +25,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the query, and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m listing_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("folder", nargs="?")
