@@ -118,3 +118,11 @@ def test_merge_scans_stored_vins_without_shuffling_them(spark, sf001):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     semi = [line for line in plan.split("\n") if "LeftSemi" in line]
     assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from listing_analytics.sources.jdbc import read_jdbc
+
+    # Made-up connection URL; the check fails before any connection is made.
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_jdbc(spark, "jdbc:example://nowhere/db", "predictions", partition_column="age")
