@@ -8,7 +8,7 @@ column expressions; places are counted in words.
 
 from __future__ import annotations
 
-from itertools import groupby
+import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,22 +29,13 @@ def _spaces(text: Column) -> Column:
 
 
 def _rule_table(every: list[Rule]) -> Column:
-    """The rules as one literal: for each keyword, its rules with their numbers."""
-    numbered = sorted(enumerate(every), key=lambda pair: pair[1].keyword)
-    families = []
-    for keyword, held in groupby(numbered, key=lambda pair: pair[1].keyword):
-        items = [
-            F.struct(
-                F.lit(number).alias("rule"),
-                F.lit(rule.label).alias("label"),
-                F.lit(rule.tier).alias("tier"),
-                F.lit(rule.base).alias("base"),
-                F.lit(f"(?i) {rule.pattern}(?= )").alias("pattern"),
-            )
-            for number, rule in held
-        ]
-        families.append(F.struct(F.lit(keyword).alias("keyword"), F.array(*items).alias("rules")))
-    return F.array(*families)
+    """The rules as one constant: for each keyword, its rules with their numbers."""
+    families: dict[str, list[dict]] = {}
+    for number, rule in enumerate(every):
+        item = {"rule": number, "label": rule.label, "tier": rule.tier, "base": rule.base, "pattern": f"(?i) {rule.pattern}(?= )"}
+        families.setdefault(rule.keyword, []).append(item)
+    table = [{"keyword": keyword, "rules": held} for keyword, held in families.items()]
+    return F.from_json(F.lit(json.dumps(table)), "array<struct<keyword:string,rules:array<struct<rule:int,label:string,tier:int,base:boolean,pattern:string>>>>")
 
 
 def license_detections(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
