@@ -14,6 +14,9 @@
    That alone joins most groups, and it takes one comparison per member.
 4. In buckets whose members are still in different components, all pairs
    across components are compared as well, so no link found by a band is lost.
+   Two bits of every coordinate tell beforehand which pairs can't be alike:
+   the coordinates are concentrated so well around the similarity that a pair
+   of similarity 0.75 fails this test less than once in a million times.
 5. Components of the confirmed links give each document its group.
 
 With 64 bands of 6 coordinates a pair of similarity 0.75 shares no band with a
@@ -23,11 +26,11 @@ probability of 4 in a million, and less above.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -41,6 +44,9 @@ SIZE = BANDS * ROWS
 #: Texts are alike if they share at least this many percent of their shingles.
 PERCENT = 75
 
+#: Most coordinates in which the signatures of alike texts may differ: of SIZE, 3/16 are expected to, and five deviations are allowed.
+MOST_DIFFERENT = SIZE * 3 // 16 + 38
+
 _ROUNDS = words.mix(np.arange(1, 2 * SIZE + 1, dtype=np.uint64) << np.uint64(20))
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -70,6 +76,24 @@ def bands(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def signature(coordinates: np.ndarray) -> np.ndarray:
+    """Two bits of each coordinate: first all lower ones, then all upper ones, 64 to a number."""
+    mixed = words.mix(coordinates)
+    return np.concatenate([np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8)).view(np.int64) for k in (0, 1)])
+
+
+def _may_be_alike(one: str, other: str) -> Column:
+    """Whether the sizes and signatures in the structs `one` and `other` allow a similarity of PERCENT."""
+    sizes = F.least(f"{one}.n_shingles", f"{other}.n_shingles") * 100 >= F.greatest(f"{one}.n_shingles", f"{other}.n_shingles") * PERCENT
+    half = SIZE // 64
+
+    def apart(k: int) -> Column:
+        return F.get(f"{one}.signature", F.lit(k)).bitwiseXOR(F.get(f"{other}.signature", F.lit(k)))
+
+    differing = reduce(Column.__add__, [F.bit_count(apart(k).bitwiseOR(apart(k + half))) for k in range(half)])
+    return sizes & (differing <= MOST_DIFFERENT)
+
+
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known = words.WordHashes()
     for batch in batches:
@@ -78,8 +102,9 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             items = np.unique(words.shingles(known.of(text, words.SPACED), SHINGLE_WORDS))
             # Two independent sums tell sets apart; equal sets have equal sums.
             same = [int(words.mix(items ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for seed in (0, 1)]
-            rows.append((key, len(items), *same, bands(sketch(items)) if len(items) else None))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_a", "set_b", "bands"])
+            coordinates = sketch(items) if len(items) else None
+            rows.append((key, len(items), *same, *((bands(coordinates), signature(coordinates)) if len(items) else (None, None))))
+        yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_a", "set_b", "bands", "signature"])
 
 
 @F.pandas_udf(BooleanType())
@@ -122,7 +147,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     folder = run_folder(spark, "near_duplicates")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     kind = rows.schema["id"].dataType.simpleString()
-    sketched = rows.mapInPandas(_sketched, f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
+    sketched = rows.mapInPandas(_sketched, f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>")
     sketched = _stored(sketched, folder, "sketches")
     members = sketched.groupBy("id").agg(F.max(F.struct("n_shingles", "set_a", "set_b")).alias("m")).select("id", "m.*")
     classes = members.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("class"))
@@ -136,11 +161,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     found = components(links, folder, "first")
 
     # Members of a bucket that their star did not join: compare them with all members of other components.
-    placed = shared.join(found.select(F.col("id").alias("b"), "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    traits = sketched.groupBy("id").agg(F.first(F.struct("n_shingles", "signature")).alias("traits")).withColumnRenamed("id", "b")
+    split = shared.join(found.select(F.col("id").alias("b"), "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    mixed = split.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+    placed = _stored(split.join(mixed, "key", "left_semi").join(traits, "b"), folder, "placed")
     heads = placed.where("a = b").select("key", F.col("component").alias("main"))
-    apart = placed.join(heads, "key").where("component <> main").select("key", F.col("b").alias("x"), F.col("component").alias("cx"))
-    others = placed.select("key", F.col("b").alias("y"), F.col("component").alias("cy"), (F.col("a") == F.col("b")).alias("head"))
-    rest = apart.join(others, "key").where("cx <> cy AND NOT head")
+    apart = placed.join(heads, "key").where("component <> main").select("key", F.col("b").alias("x"), F.col("component").alias("cx"), F.col("traits").alias("tx"))
+    others = placed.select("key", F.col("b").alias("y"), F.col("component").alias("cy"), F.col("traits").alias("ty"), (F.col("a") == F.col("b")).alias("head"))
+    rest = apart.join(others, "key").where("cx <> cy AND NOT head").where(_may_be_alike("tx", "ty"))
     rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     more = _stored(_confirmed(rest, rows), folder, "more_links")
     found = components(links.union(more), folder, "all")
