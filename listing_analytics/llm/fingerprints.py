@@ -9,8 +9,6 @@ in the other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -36,12 +34,11 @@ def smallest_hashes(items: np.ndarray) -> np.ndarray:
 
 
 @F.pandas_udf(ArrayType(LongType()))
-def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of each text; that of null or of a text without words is empty."""
     known = words.WordHashes()
-    for batch in texts:
-        hashes = (words.shingles(known.of(text, words.SPACED), SHINGLE_WORDS) >> np.uint64(1) for text in batch)
-        yield pd.Series([smallest_hashes(h).astype(np.int64) for h in hashes], dtype=object)
+    hashes = (words.shingles(known.of(text, words.SPACED), SHINGLE_WORDS) >> np.uint64(1) for text in texts)
+    return pd.Series([smallest_hashes(h).astype(np.int64) for h in hashes], dtype=object)
 
 
 def merged(parts: DataFrame, key: str, column: str) -> DataFrame:

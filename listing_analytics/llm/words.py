@@ -36,7 +36,7 @@ def words(text: str | None, rule: bytes) -> Iterator[list[bytes]]:
 class WordHashes(dict):
     """Remembers the hash of each word seen; starts anew when it holds `limit` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
