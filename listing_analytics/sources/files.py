@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 NULL_MARK = "\u0000"
 
 # Five-digit file number in a part file's name: part-NNNNN-<uuid>-c000.csv.
-FILE_NUMBER_PATTERN = r"part-([0-9]{5})"
+FILE_NUMBER_PATTERN = r"^part-([0-9]{5})"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,7 +28,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def file_number(path_col) -> F.Column:
-    """The five-digit part number in a file path or name, as an int."""
+    """The five-digit part number at the start of a file name, as an int."""
     return F.regexp_extract(path_col, FILE_NUMBER_PATTERN, 1).try_cast("int")
 
 
@@ -64,8 +64,8 @@ def read_listing_files(spark: SparkSession, folder: str, numbers: Iterable[int],
 
 
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
-    """One row per line, without its line break; empty lines are kept."""
-    return spark.read.text(paths)
+    """One row per line, without its line feed; empty lines and carriage returns are kept."""
+    return spark.read.text(paths, lineSep="\n")
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
