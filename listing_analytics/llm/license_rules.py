@@ -102,7 +102,7 @@ def rules() -> list[Rule]:
     for line in LICENSES.strip().splitlines():
         label, keyword, name, versions = (part.strip() for part in line.split(" |"))
         for version in sorted(versions.split(), key=len, reverse=True):
-            number = version.replace(".", " ")
+            number = version.removesuffix(".0").replace(".", " ") + "(?: 0)?" * version.endswith(".0")
             exact, full = f"{label}-{version}", f"{name}(?: licen[sc]e)? (?:version |v )?v?{number}"
             found.append(Rule(keyword, exact, 0, False, f"spdx license identifier {full}(?: or later| only)?"))
             found.append(Rule(keyword, exact, 1, False, f"licen[sc]ed under (?:the |a )?(?:terms of the )?{full}(?: or later)?"))
