@@ -74,8 +74,9 @@ def round_half_even_exact(c, digits: int = 3) -> Column:
             .when(err < 0, F.lit(0.0))
             .otherwise(F.pmod(fl, F.lit(2.0)))
         )
-        finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-        return F.when(finite, (fl + up) / scale).otherwise(x)
+        # From 2^53 on the product has no fraction: x is already as close as a double gets.
+        rounds = ~F.isnan(x) & (F.abs(p) < F.lit(2.0**53))
+        return F.when(rounds, (fl + up) / scale).otherwise(x)
 
     return F.transform(F.array(_col(c).cast("double")), rounded)[0]
 

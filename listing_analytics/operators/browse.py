@@ -59,8 +59,10 @@ def with_accuracy_label(df: DataFrame) -> DataFrame:
 
 def page(predictions: DataFrame, term: str | None = None, limit=PAGE_LIMIT) -> DataFrame:
     """One result page: optional exact model filter, ordered, limited, numbered."""
-    size = page_size(limit)
-    model = search_filter(term)
+    return _page(predictions, search_filter(term), page_size(limit))
+
+
+def _page(predictions: DataFrame, model: str | None, size: int) -> DataFrame:
     rows = filter_by_model(predictions, model) if model is not None else predictions
     return with_accuracy_label(first_rows(rows, page_order(), size)).select(*PAGE_COLUMNS)
 
@@ -71,8 +73,11 @@ def first_page(predictions: DataFrame, limit=PAGE_LIMIT) -> DataFrame:
 
 
 def load_more(predictions: DataFrame, term: str | None = None, limit=PAGE_LIMIT, times: int = 1, step: int = PAGE_STEP) -> DataFrame:
-    """The page grown by `step` rows `times` times; the whole longer prefix."""
-    return page(predictions, term, page_size(limit) + step * page_size(times))
+    """The page grown by `step` rows `times` times; the whole longer prefix.
+
+    `term` is the stored one, so any text but the empty one is a model name.
+    """
+    return _page(predictions, term or None, page_size(limit) + step * page_size(times))
 
 
 def display_accuracy(predictions: DataFrame) -> DataFrame:

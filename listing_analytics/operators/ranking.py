@@ -2,8 +2,9 @@
 
 ``row_number()`` over an unpartitioned window, or over a window holding one
 large group, runs in a single task; ``orderBy(...).limit(k)`` keeps k rows
-per task in memory.  Both are fine for a page of a few hundred rows.  For
-long pages this module numbers rows by a global sort instead:
+per task in memory.  That is right for one page (:func:`first_rows`).  Where
+pages of any length are needed, rows are numbered by a global sort instead
+(:func:`ordered_positions`):
 
 1. Sort by (group, order).  Spark range-partitions the sort, so a large
    group is spread over many partitions, each holding a contiguous run.
@@ -24,9 +25,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pages longer than this are numbered by the global sort.
-LONG_PAGE = 100_000
-
 
 def ordered_positions(df: DataFrame, order: Sequence[Column], group: str | None = None, output: str = "idx") -> DataFrame:
     """Add `output`: the 1-based position of each row in `order` (within `group`)."""
@@ -39,23 +37,14 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], group: str | None
     kept.unpersist()
     runs = fixed.groupBy("__part", "__group").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__rows"))
     earlier = Window.partitionBy("__group").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.select("__part", "__group", "__first", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
-    numbered = fixed.join(offsets, on=["__part", "__group"]).withColumn(
-        output, (F.col("__before") + F.col("__id") - F.col("__first") + 1).cast("int")
-    )
-    return numbered.drop("__part", "__group", "__id", "__first", "__before")
-
-
-def first_rows(df: DataFrame, order: Sequence[Column], depth: int, group: str | None = None, output: str = "idx") -> DataFrame:
-    """The first `depth` rows in `order` (per `group`), numbered from 1.
-
-    Short pages use Spark's top-k (or a group limit applied inside each
-    task before the shuffle); long pages use :func:`ordered_positions`.
-    """
-    if depth > LONG_PAGE:
-        return ordered_positions(df, order, group, output).where(F.col(output) <= F.lit(depth))
-    if group is None:
-        top = df.orderBy(*order).limit(depth)
-        return top.withColumn(output, F.row_number().over(Window.orderBy(*order)))
-    w = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn(output, F.row_number().over(w)).where(F.col(output) <= F.lit(depth))
+    offsets = runs.select(F.col("__part").alias("__in"), F.col("__group").alias("__of"), "__first", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    same_run = (F.col("__part") == F.col("__in")) & F.col("__group").eqNullSafe(F.col("__of"))
+    numbered = fixed.join(offsets, same_run).withColumn(output, F.col("__before") + F.col("__id") - F.col("__first") + 1)
+    return numbered.drop("__part", "__group", "__id", "__first", "__before", "__in", "__of")
+
+
+def first_rows(df: DataFrame, order: Sequence[Column], depth: int, output: str = "idx") -> DataFrame:
+    """The first `depth` rows in `order`, numbered from 1, by Spark's top-k."""
+    if depth >= 2**31:  # more than a limit can say
+        return ordered_positions(df, order, output=output).where(F.col(output) <= depth)
+    return df.orderBy(*order).limit(depth).withColumn(output, F.row_number().over(Window.orderBy(*order)))

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import percent_label
 from listing_analytics.operators.browse import page_order
-from listing_analytics.operators import ranking
-from listing_analytics.operators.ranking import first_rows
-from listing_analytics.schema import PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
+from listing_analytics.operators.ranking import ordered_positions
+from listing_analytics.schema import LARGEST_PAGE, PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
 # A submitted page size: ASCII digits with optional surrounding white space.
 SIZE_PATTERN = r"^[ \t\n\x0b\f\r]*([0-9]+)[ \t\n\x0b\f\r]*$"
 
+# Page positions that one task makes at a time.
+BLOCK_ROWS = 10_000
+
 STATE_DDL = (
     "request_id bigint, session_id bigint, status string, page_limit int, "
     "term_filter string, n_rows bigint"
@@ -43,7 +45,8 @@ def request_effects(requests: DataFrame) -> DataFrame:
     search = F.coalesce(F.col("model_search"), F.lit(""))
     size_text = F.coalesce(F.col("load_num"), F.lit(""))
     digits = F.regexp_extract(size_text, SIZE_PATTERN, 1)
-    set_size = F.when(digits != "", digits.try_cast("int"))
+    largest = F.lit(LARGEST_PAGE).cast("decimal(38,0)")
+    set_size = F.when(digits != "", F.least(F.coalesce(digits.try_cast("decimal(38,0)"), largest), largest).cast("bigint"))
     is_submit = F.col("action") == "submit"
     valid = ~is_submit | (size_text == "") | set_size.isNotNull()
     searches = is_submit & valid & (search != "") & (search != SEARCH_PLACEHOLDER)
@@ -153,7 +156,7 @@ def replay_states(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: int
         "request_id",
         "session_id",
         F.when(F.col("valid"), F.lit("ok")).otherwise(F.lit("invalid_size")).alias("status"),
-        F.when(F.col("valid"), limit.try_cast("int")).alias("page_limit"),
+        F.when(F.col("valid"), limit).alias("page_limit"),
         F.when(F.col("valid"), term_filter).alias("term_filter"),
     )
 
@@ -166,14 +169,21 @@ def model_counts(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_page_rows(states: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add ``n_rows``: how many rows each valid request's page shows."""
+    """Add ``n_rows``: how many rows each valid request's page shows.
+
+    ``page_limit`` comes back as an int; a larger size is shown as the
+    largest int, while ``n_rows`` follows the true size.
+    """
     per_model, total = model_counts(predictions)
-    joined = states.join(
-        per_model.withColumnRenamed("model", "term_filter"), on="term_filter", how="left"
+    # Unfiltered requests get keys that match no model, so they stay spread over all tasks.
+    spread = F.concat(F.lit("\u0000"), (F.col("request_id") % 10_000).cast("string"))
+    joined = states.withColumn("key", F.coalesce("term_filter", spread)).join(
+        per_model.withColumnRenamed("model", "key"), on="key", how="left"
     ).crossJoin(F.broadcast(total))
     available = F.when(F.col("term_filter").isNull(), F.col("total")).otherwise(F.coalesce("matches", F.lit(0)))
     n_rows = F.when(F.col("status") == "ok", F.least(F.col("page_limit").cast("bigint"), available))
-    return joined.withColumn("n_rows", n_rows).select(*[c.split(" ")[0] for c in STATE_DDL.split(", ")])
+    shown = F.when(F.col("page_limit").isNotNull(), F.least("page_limit", F.lit(2**31 - 1))).cast("int")
+    return joined.withColumns({"n_rows": n_rows, "page_limit": shown}).select(*[c.split(" ")[0] for c in STATE_DDL.split(", ")])
 
 
 def replay_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -184,17 +194,15 @@ def replay_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
 def ranked_pages(predictions: DataFrame, models: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """Rows numbered in page order: over the whole table and within each model.
 
-    Only as many ranks as the longest page can need are kept.  The
-    whole-table ranking is a top-k; the per-model ranking is
-    ``row_number() <= k``, which Spark limits inside each task before the
-    shuffle, so a model holding a large share of rows is cut down before it
-    moves.  Very long pages switch to a global sort (see ``ranking``).
-    Labels are made here, once per ranked row.
+    Only as many ranks as the longest page can need are kept.  Rows are
+    numbered by a global sort (see ``ranking``), so neither a long page nor a
+    model with a large share of the rows gathers in one task.  Labels are made
+    here, once per ranked row.
     """
     columns = ["vin", "make", "model", "difference"]
-    top_all = first_rows(predictions.select(*columns), page_order(), depth)
+    top_all = ordered_positions(predictions.select(*columns), page_order()).where(F.col("idx") <= depth)
     wanted = predictions.select(*columns).join(models, on="model", how="left_semi")
-    top_model = first_rows(wanted, page_order(), depth, group="model")
+    top_model = ordered_positions(wanted, page_order(), group="model").where(F.col("idx") <= depth)
     label = percent_label("difference").alias("accuracy_text")
     return top_all.select("*", label), top_model.select("*", label)
 
@@ -212,26 +220,20 @@ def page_depth_bound(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: i
         F.sum("adds").alias("adds"),
     )
     bound = per_session.agg(F.max(F.col("base") + F.lit(step) * F.col("adds"))).first()[0]
-    return int(min(bound or 0, 2**31 - 1))
+    return int(bound or 0)
 
 
-def page_positions(states: DataFrame, depth: int) -> DataFrame:
+def page_positions(states: DataFrame) -> DataFrame:
     """One row per request and page position 1..n_rows.
 
-    Short pages are expanded where the request lies.  When pages can be
-    long, positions are first cut into blocks, the blocks are spread over
-    tasks, and each block is expanded there, so one very long page is not
-    generated by a single task.
+    Positions are first cut into blocks, the blocks are spread over tasks, and
+    each is expanded there, so one very long page is not made by a single task.
     """
-    n = F.col("n_rows").cast("int")
-    if depth <= ranking.LONG_PAGE:
-        return states.select("request_id", "term_filter", F.explode(F.sequence(F.lit(1), n)).alias("idx"))
-    block = max(1, ranking.LONG_PAGE)
     blocks = states.select(
-        "request_id", "term_filter", "n_rows", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / block).cast("int"))).alias("block")
+        "request_id", "term_filter", "n_rows", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_rows") - 1) / BLOCK_ROWS))).alias("block")
     ).repartition("request_id", "block")
-    first = F.col("block") * block + 1
-    last = F.least((F.col("block") + 1) * block, n)
+    first = F.col("block") * BLOCK_ROWS + 1
+    last = F.least((F.col("block") + 1) * BLOCK_ROWS, "n_rows")
     return blocks.select("request_id", "term_filter", F.explode(F.sequence(first, last)).alias("idx"))
 
 
@@ -249,7 +251,7 @@ def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
     models = request_effects(requests).where(F.col("set_term").isNotNull()).select(F.col("set_term").alias("model")).distinct()
     depth = page_depth_bound(requests)
     top_all, top_model = ranked_pages(predictions, models, depth)
-    positions = page_positions(states, depth)
+    positions = page_positions(states)
     # One ranked set keyed by (filter, position); the unfiltered ranking has
     # a null filter and is matched with null-safe equality, in one join.
     ranked = top_all.withColumn("page_filter", F.lit(None).cast("string")).unionByName(

@@ -196,7 +196,7 @@ def swap_in(spark: SparkSession, table: str, rows: DataFrame, location: str, ddl
     the old data stays available.  With `ddl`, the new table is declared
     with those column types first.
     """
-    staged = f"{table}__next"
+    staged = unique_name(f"{table}__next")
     if ddl is None:
         rows.write.option("path", location).saveAsTable(staged)
     else:

@@ -122,6 +122,9 @@ PAGE_LIMIT = 50
 PAGE_STEP = 25
 SEARCH_PLACEHOLDER = "Search Car Model..."
 
+# More rows than any table holds: a page size above it shows the same rows.
+LARGEST_PAGE = 10**15
+
 # Page columns: rank, identifiers, prediction, price, signed accuracy, label, age.
 PAGE_COLUMNS = [
     "idx",

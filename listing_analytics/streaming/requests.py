@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from listing_analytics.operators.requests import SIZE_PATTERN, STATE_DDL, with_page_rows
-from listing_analytics.schema import PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
+from listing_analytics.schema import LARGEST_PAGE, PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 from listing_analytics.streaming.batches import batch_output, file_stream, read_batches
 
 SIZE_TEXT = re.compile(SIZE_PATTERN)
-INT_MAX = 2**31 - 1
 
-STEP_DDL = "request_id bigint, session_id bigint, status string, page_limit int, term_filter string"
+STEP_DDL = "request_id bigint, session_id bigint, status string, page_limit bigint, term_filter string"
 SESSION_STATE_DDL = "page_limit bigint, term string"
 
 
@@ -39,9 +38,10 @@ def step(limit: int, term: str, action: str, model_search, load_num):
             new_limit = limit + PAGE_STEP
         else:
             match = SIZE_TEXT.match(size_text)
-            if match is None or int(match.group(1)) > INT_MAX:
+            if match is None:
                 return "invalid_size", None, None, limit, term
-            new_limit = int(match.group(1))
+            digits = match.group(1).lstrip("0")
+            new_limit = min(int(digits[:20] or 0), LARGEST_PAGE)
         if search not in ("", SEARCH_PLACEHOLDER):
             return "ok", new_limit, search, new_limit, search
         return "ok", new_limit, None, new_limit, term
@@ -61,12 +61,10 @@ def replay_session(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     out = []
     for row in arrived.itertuples(index=False):
         status, page_limit, term_filter, limit, term = step(limit, term, row.action, row.model_search, row.load_num)
-        if page_limit is not None and page_limit > INT_MAX:
-            page_limit = None
         out.append((row.request_id, row.session_id, status, page_limit, term_filter))
     state.update((int(limit), term))
     yield pd.DataFrame(out, columns=["request_id", "session_id", "status", "page_limit", "term_filter"]).astype(
-        {"page_limit": "Int32"}
+        {"page_limit": "Int64"}
     )
 
 

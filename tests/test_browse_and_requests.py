@@ -59,7 +59,7 @@ def test_zero_page_size_gives_no_rows(spark):
 
 def test_page_plan_is_a_top_k(spark, sf001):
     plan = queries.search_predictions_by_model(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan or "TopK" in plan or "Limit" in plan
+    assert "TakeOrderedAndProject" in plan
     pushed = queries.filter_predictions_by_model(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(model), EqualTo(model,O'Lune)]" in pushed
 
@@ -167,16 +167,35 @@ def test_hot_session_split_into_chunks_matches_brute_force(spark):
     assert got == want
 
 
-def test_long_pages_are_numbered_by_a_global_sort(spark, sf001, monkeypatch):
-    from listing_analytics.operators import ranking
+def test_any_size_of_digits_is_accepted(spark):
+    from listing_analytics.schema import LARGEST_PAGE
+    from listing_analytics.streaming.requests import step
+
+    sent = [("submit", "", "3000000000"), ("load_more", None, None), ("submit", "", "9" * 50), ("submit", "", "7"), ("load_more", None, None)]
+    log, predictions = _requests(spark, sent), _predictions(spark)
+    limits = {r.request_id: (r.status, r.page_limit) for r in requests.replay_states(log).collect()}
+    assert limits == {1: ("ok", 3_000_000_000), 2: ("ok", 3_000_000_025), 3: ("ok", LARGEST_PAGE), 4: ("ok", 7), 5: ("ok", 32)}
+    limit, term, streamed = 50, "", {}
+    for number, request in enumerate(sent, start=1):
+        status, page_limit, _, limit, term = step(limit, term, *request)
+        streamed[number] = (status, page_limit)
+    assert streamed == limits
+    total = predictions.count()
+    shown = {r.request_id: (r.page_limit, r.n_rows) for r in requests.replay_page_requests(log, predictions).collect()}
+    assert shown == {1: (2**31 - 1, total), 2: (2**31 - 1, total), 3: (2**31 - 1, total), 4: (7, min(7, total)), 5: (32, min(32, total))}
+    assert requests.answer_page_requests(log, predictions).count() == 3 * total + min(7, total) + min(32, total)
+
+
+def test_load_more_filters_on_any_stored_term(spark):
+    assert browse.load_more(_predictions(spark), "Search Car Model...").count() == 0
+    assert browse.load_more(_predictions(spark), "").count() > 0
+
+
+def test_ordered_positions_number_rows_without_a_group(spark):
+    from listing_analytics.operators.ranking import ordered_positions
 
-    preds = spark.read.parquet(f"{sf001}/stored_predictions.parquet")
-    log = spark.read.parquet(f"{sf001}/page_requests.parquet")
-    short_page = sorted(browse.page(preds, None, 300).collect())
-    short_answers = sorted(requests.answer_page_requests(log, preds).collect())
-    monkeypatch.setattr(ranking, "LONG_PAGE", 0)
-    assert sorted(browse.page(preds, None, 300).collect()) == short_page
-    assert sorted(requests.answer_page_requests(log, preds).collect()) == short_answers
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "g string, v int")
+    assert {(r.g, r.v, r.idx) for r in ordered_positions(df, [F.col("v")], group="g").collect()} == {(None, 1, 1), (None, 3, 2), ("a", 2, 1)}
 
 
 def test_ordered_positions_split_one_large_group(spark):

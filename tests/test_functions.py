@@ -60,3 +60,11 @@ def test_split_bucket_is_stable_and_null_safe(spark):
     got = [r[0] for r in df.select(split_bucket("vin", "42:", 10000)).collect()]
     assert all(0 <= b < 10000 for b in got)
     assert got[1] == got[2]
+
+
+def test_values_too_large_for_decimals_stay_as_they_are(spark):
+    from listing_analytics.functions import numbers
+
+    values = [1e17, -1e17, 1.7976931348623157e308, 9007199254740993.0, 123456789012.3456]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(numbers.round_half_even_exact("v", 3)).collect()] == [round(v, 3) for v in values]

@@ -106,3 +106,14 @@ def test_request_stream_keeps_session_state_across_batches(spark, sf001, tmp_pat
     streamed = stream_requests.answer_requests_as_they_arrive(spark, source, schema, preds, str(tmp_path / "s"), files_per_batch=1)
     batch = requests.replay_page_requests(spark.read.parquet(f"{sf001}/page_requests.parquet"), preds)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_only_complete_attempts_of_a_batch_are_read(spark, tmp_path):
+    from listing_analytics.streaming.batches import read_batches
+
+    folder = str(tmp_path / "out")
+    for attempt, rows in (("a", 2), ("b", 5), ("c", 5)):
+        spark.range(rows).write.parquet(f"{folder}/batch=0/attempt={attempt}")
+    (tmp_path / "out/batch=0/attempt=a/_SUCCESS").unlink()  # as if the attempt had broken off
+    spark.range(3).write.parquet(f"{folder}/batch=1/attempt=d")
+    assert read_batches(spark, folder).count() == 8
