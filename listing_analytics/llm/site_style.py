@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listing_analytics.workspace import run_folder
+
 #: Elements that run inside a line of text and so neither end a block nor make a node.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter output q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
@@ -121,6 +123,10 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """
     seen = pages.mapInPandas(_observed, "host string, path string, kind int, value long")
     own = seen.groupBy("host", "path", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    # The counts are read more than once; written out, they cost one reading of the pages.
+    folder = run_folder(pages.sparkSession, "site_style")
+    own.write.parquet(folder)
+    own = pages.sparkSession.read.schema(own.schema).parquet(folder)
     every = own.groupBy(F.lit(ALL_HOSTS).alias("host"), "path", "kind", "value").agg(F.sum("n").alias("n"))
     # A text on n pages has entropy log n, and counts once for each of them; the same sum over the layouts gives that of the layout.
     weighted = F.col("n") * F.log("n")
