@@ -1,7 +1,7 @@
 """Near-duplicate documents by fast similarity sketching, banding and exact verification.
 
 1. A task turns each text into the set of its five-word shingles and the set
-   into a sketch of `BANDS * ROWS` coordinates.  Sketching throws all shingles
+   into a sketch of `SIZE` coordinates.  Sketching throws all shingles
    into the coordinates' bins, round after round, and keeps the smallest value
    of the first round that reached a bin; from round `SIZE` on, each round
    fills one given bin.  So every coordinate is filled, long texts need about
@@ -40,12 +40,13 @@ from listing_analytics.workspace import run_folder
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 64, 6
-SIZE = BANDS * ROWS
+#: Coordinates of a sketch; the first ones make the bands, all of them the signature.
+SIZE = 1536
 #: Texts are alike if they share at least this many percent of their shingles.
 PERCENT = 75
 
-#: Most coordinates in which the signatures of alike texts may differ: of SIZE, 3/16 are expected to, and five deviations are allowed.
-MOST_DIFFERENT = SIZE * 3 // 16 + 38
+#: Most coordinates in which the signatures of alike texts may differ: of SIZE, 3/16 are expected to, and five standard deviations are allowed.
+MOST_DIFFERENT = SIZE * 3 // 16 + round(5 * (SIZE * 3 / 16 * 13 / 16) ** 0.5)
 
 _ROUNDS = words.mix(np.arange(1, 2 * SIZE + 1, dtype=np.uint64) << np.uint64(20))
 _LOW = np.uint64(0xFFFFFFFF)
@@ -69,7 +70,7 @@ def sketch(items: np.ndarray) -> np.ndarray:
 
 def bands(coordinates: np.ndarray) -> np.ndarray:
     """One hash for each band of coordinates; equal bands at the same place give equal hashes."""
-    rows = coordinates.reshape(BANDS, ROWS)
+    rows = coordinates[: BANDS * ROWS].reshape(BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         keys = words.mix(keys + rows[:, k])
@@ -161,14 +162,16 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     found = components(links, folder, "first")
 
     # Members of a bucket that their star did not join: compare them with all members of other components.
-    traits = sketched.groupBy("id").agg(F.first(F.struct("n_shingles", "signature")).alias("traits")).withColumnRenamed("id", "b")
+    traits = sketched.groupBy("id").agg(F.first(F.struct("n_shingles", "signature", "bands")).alias("traits")).withColumnRenamed("id", "b")
     split = shared.join(found.select(F.col("id").alias("b"), "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
     mixed = split.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     placed = _stored(split.join(mixed, "key", "left_semi").join(traits, "b"), folder, "placed")
     heads = placed.where("a = b").select("key", F.col("component").alias("main"))
-    apart = placed.join(heads, "key").where("component <> main").select("key", F.col("b").alias("x"), F.col("component").alias("cx"), F.col("traits").alias("tx"))
+    apart = placed.join(heads, "key").where("component <> main").select("key", "main", F.col("b").alias("x"), F.col("component").alias("cx"), F.col("traits").alias("tx"))
     others = placed.select("key", F.col("b").alias("y"), F.col("component").alias("cy"), F.col("traits").alias("ty"), (F.col("a") == F.col("b")).alias("head"))
-    rest = apart.join(others, "key").where("cx <> cy AND NOT head").where(_may_be_alike("tx", "ty"))
+    rest = apart.join(others, "key").where("cx <> cy AND NOT head AND (cy = main OR x < y)").where(_may_be_alike("tx", "ty"))
+    # A pair may share many bands; it is taken up at the first one.
+    rest = rest.where(F.get(F.array_intersect("tx.bands", "ty.bands"), F.lit(0)) == F.col("key"))
     rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     more = _stored(_confirmed(rest, rows), folder, "more_links")
     found = components(links.union(more), folder, "all")
