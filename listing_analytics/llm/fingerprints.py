@@ -9,8 +9,11 @@ in the other.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
@@ -33,12 +36,36 @@ def smallest_hashes(items: np.ndarray) -> np.ndarray:
     return np.unique(items)[:SIZE]
 
 
+def _of_text(text: str | None, known: words.WordHashes) -> np.ndarray:
+    return smallest_hashes(words.shingles(known.of(text, words.SPACED), SHINGLE_WORDS) >> np.uint64(1)).astype(np.int64)
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def fingerprint(texts: pd.Series) -> pd.Series:
     """The fingerprint of each text; that of null or of a text without words is empty."""
     known = words.WordHashes()
-    hashes = (words.shingles(known.of(text, words.SPACED), SHINGLE_WORDS) >> np.uint64(1) for text in texts)
-    return pd.Series([smallest_hashes(h).astype(np.int64) for h in hashes], dtype=object)
+    return pd.Series([_of_text(text, known) for text in texts], dtype=object)
+
+
+def fingerprints(*columns: str) -> Column:
+    """A struct of the fingerprints of several text columns, under their names.
+
+    A text that comes again in the same row or the next one is read once.
+    Texts leave the Arrow batch one at a time, so a task holds no second copy.
+    """
+
+    @F.arrow_udf(StructType([StructField(c, ArrayType(LongType())) for c in columns]))
+    def found(texts: pa.Array) -> pa.Array:
+        known = words.WordHashes()
+
+        @lru_cache(maxsize=2 * len(columns))
+        def of(text: str | None) -> np.ndarray:
+            return _of_text(text, known)
+
+        marks = [[of(text.as_py()) for text in row] for row in zip(*texts.flatten(), strict=True)]
+        return pa.StructArray.from_arrays([pa.array([m[k] for m in marks], pa.list_(pa.int64())) for k in range(len(columns))], names=list(columns))
+
+    return found(F.struct(*columns))
 
 
 def merged(parts: DataFrame, key: str, column: str) -> DataFrame:

@@ -87,6 +87,13 @@ def test_line_chunks_keep_the_first_of_repeated_passages(spark):
     assert without_repeated_chunks(spark, rows.limit(0)).count() == 0
 
 
+def test_fingerprints_of_several_columns_equal_those_of_each(spark):
+    rows = spark.createDataFrame([(1, "a b c d", "b c d e"), (2, "b c d e", None), (3, None, ""), (4, "", "x" * 50_000 + " y")], "id int, a string, b string")
+    both = rows.select(fingerprints.fingerprints("a", "b").alias("of"), fingerprints.fingerprint("a").alias("a"), fingerprints.fingerprint("b").alias("b"))
+    assert [r.of.asDict() for r in both.collect()] == [{"a": r.a, "b": r.b} for r in both.collect()]
+    assert rows.where("id < 0").select(fingerprints.fingerprints("a", "b")).collect() == []
+
+
 def test_fingerprints_of_parts_make_that_of_the_whole(spark):
     random.seed(5)
     whole = [f"w{random.randrange(5000)}" for _ in range(2000)]
