@@ -1,9 +1,12 @@
-"""Run one ready-made query over a data folder.
+"""Run one ready-made query over a data folder, or publish prices of a CSV export.
 
     python -m listing_analytics QUERY DATA_FOLDER [--output PATH] [--show N]
+    python -m listing_analytics publish CSV_PATH --target TABLE_FOLDER [--output PATH] [--show N]
 
 With --output the result is written there as Parquet (the folder must not
 exist); otherwise the first rows are printed.  ``--list`` names the queries.
+``publish`` fits the price model on a listings export and appends the
+predictions of new VINs to the table in --target, creating it on first use.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ import argparse
 import inspect
 import sys
 
-from listing_analytics.plans import queries
+from listing_analytics.plans import pricing, queries
+from listing_analytics.sources.files import read_listings_csv
 
 
 def available() -> dict:
@@ -29,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m listing_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("folder", nargs="?")
+    parser.add_argument("--target")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
@@ -37,12 +42,21 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.query:
         print("\n".join(sorted(names)))
         return 0
-    if args.query not in names or not args.folder:
+    publishing = args.query == "publish"
+    if publishing and not (args.folder and args.target):
+        parser.error("publish needs the path of a CSV export and --target")
+    if args.target and not publishing:
+        parser.error("--target goes with publish")
+    if not publishing and (args.query not in names or not args.folder):
         parser.error(f"give a query from --list and a data folder, not {args.query!r}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"listing-analytics {args.query}").getOrCreate()
-    result = names[args.query](spark, args.folder)
+    if publishing:
+        listings = read_listings_csv(spark, args.folder)
+        result = pricing.train_and_publish(spark, listings.withColumn("listing_id", listings["listing_id"].try_cast("bigint")), args.target)
+    else:
+        result = names[args.query](spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:

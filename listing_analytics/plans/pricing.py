@@ -12,6 +12,7 @@ the driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.operators import cleaning, features, model, publish, tables
-from listing_analytics.schema import PREDICTION_COLUMNS, RAW_FEATURES, SCALED_FEATURES, SCALED_INPUTS
+from listing_analytics.schema import PREDICTION_COLUMNS, PREDICTIONS_DDL, RAW_FEATURES, SCALED_FEATURES, SCALED_INPUTS
+from listing_analytics.workspace import run_folder
+
+log = logging.getLogger(__name__)
 
 SCALED_MODEL_ID = 1
 RAW_MODEL_ID = 2
@@ -127,6 +131,37 @@ def publish_rows(
     return spark.read.parquet(appended)
 
 
+def create_predictions_table(spark: SparkSession, target: str) -> None:
+    """Create an empty predictions table, with its column types, in the folder `target`; one that exists stays as it is."""
+    if not tables.has_data(spark, target):
+        spark.createDataFrame([], PREDICTIONS_DDL).write.parquet(f"{target}/run=created")
+
+
+def train_and_publish(
+    spark: SparkSession, listings: DataFrame, target: str | None = None, stored: DataFrame | None = None, random: bool = False
+) -> DataFrame:
+    """Main job: fit on the training listings and append the held-out ones' predictions to a standing table.
+
+    `target` is the table's folder, created on first use; by default each
+    run starts a new one.  VINs in it, or in the optional table `stored`, are
+    not appended again.  `random` splits the rows at random instead of by a
+    hash of the VIN.  Returns the appended rows; ``predictions_table`` reads
+    the whole table.
+    """
+    run = run_folder(spark, "train_score_publish")
+    target = target or f"{run}/predictions"
+    create_predictions_table(spark, target)
+    with parsed_once(cleaning.clean_listings(listings, "eleven")) as clean:
+        rows = clean_and_scale(None, clean=clean)
+        train, test = features.random_split(rows, (0.7, 0.3)) if random else split_rows(rows)
+        fitted = model.fit_price_model(train, SCALED_FEATURES)
+        model.model_terms(spark, fitted, SCALED_FEATURES).write.parquet(f"{run}/model_terms")
+        log.info("price model: coefficients %s, intercept %s", fitted.coefficients, fitted.intercept)
+        conformed = publish.conform_rows(model.score_with_model(test, fitted, SCALED_FEATURES))
+        known = predictions_table(spark, target) if stored is None else stored
+        return publish_rows(spark, conformed, known, target, run)
+
+
 def predictions_table(spark: SparkSession, target: str) -> DataFrame:
     """Every row appended to `target` by any run, in the table's columns."""
     return spark.read.parquet(target).select(*PREDICTION_COLUMNS)

@@ -315,31 +315,14 @@ def publish_with_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
         return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", run)
 
 
-def _train_score_publish(spark: SparkSession, folder: str, random: bool) -> DataFrame:
-    run = run_folder(spark, "train_score_publish")
-    with pricing.parsed_once(cleaning.clean_listings(_listings(spark, folder), "eleven")) as clean:
-        rows = pricing.clean_and_scale(None, clean=clean)
-        if random:
-            train, test = features.random_split(rows, (0.7, 0.3))
-        else:
-            train, test = pricing.split_rows(rows)
-        fitted = model.fit_price_model(train, SCALED_FEATURES)
-        terms = model.model_terms(spark, fitted, SCALED_FEATURES)
-        terms.write.parquet(f"{run}/model_terms")
-        log.info("price model terms: %s", [(r.term, r.value) for r in spark.read.parquet(f"{run}/model_terms").collect()])
-        scored = model.score_with_model(test, fitted, SCALED_FEATURES)
-        conformed = publish.conform_rows(scored)
-        return pricing.publish_rows(spark, conformed, _stored(spark, folder), f"{run}/predictions", run)
-
-
 def train_score_publish_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Main job: fit on the hashed training split, publish new held-out VINs."""
-    return _train_score_publish(spark, folder, random=False)
+    return pricing.train_and_publish(spark, _listings(spark, folder), stored=_stored(spark, folder))
 
 
 def train_score_publish_prices_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """Main job with an unseeded random 70/30 split."""
-    return _train_score_publish(spark, folder, random=True)
+    return pricing.train_and_publish(spark, _listings(spark, folder), stored=_stored(spark, folder), random=True)
 
 
 # Browsing --------------------------------------------------------------

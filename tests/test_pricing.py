@@ -8,7 +8,7 @@ from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from listing_analytics.operators import cleaning, features, model, publish
+from listing_analytics.operators import browse, cleaning, features, model, publish
 from listing_analytics.plans import pricing, queries
 from listing_analytics.schema import SCALED_FEATURES
 
@@ -174,6 +174,25 @@ def test_publishing_twice_appends_nothing(spark, sf0001, tmp_path):
     assert quarantined + accepted == conformed.count()
 
 
+def test_main_job_publishes_each_vin_once_to_a_standing_table(spark, sf0001, tmp_path):
+    listings = spark.read.parquet(f"{sf0001}/listings.parquet")
+    stored = spark.read.parquet(f"{sf0001}/stored_predictions.parquet")
+    target = str(tmp_path / "predictions")
+    pricing.create_predictions_table(spark, target)
+    empty = pricing.predictions_table(spark, target)
+    assert empty.count() == 0 and dict(empty.dtypes)["difference"] == "decimal(5,2)"
+
+    first = [r.vin for r in pricing.train_and_publish(spark, listings, target, stored).collect()]
+    assert first and len(first) == len(set(first))
+    assert not set(first) & {r.vin for r in stored.select("vin").collect()}
+    test = pricing.split_rows(pricing.clean_and_scale(listings))[1]
+    assert set(first) <= {r.vin for r in test.select("vin").collect()}
+
+    assert pricing.train_and_publish(spark, listings, target, stored).count() == 0
+    page = browse.page(pricing.predictions_table(spark, target), limit=len(first) + 1).collect()
+    assert sorted(r.vin for r in page) == sorted(first)
+
+
 def test_relisting_changes_across_time_slices(spark):
     import datetime as dt
     import random
