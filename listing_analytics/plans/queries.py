@@ -490,6 +490,11 @@ def price_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.model_evaluation(scored)
 
 
+def accuracy_by_arrival_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the stored scaled model on held-out listings, by the week they arrived."""
+    return reports.accuracy_by_arrival_week(pricing.scored_test_rows(_listings(spark, folder), _terms(spark, folder), extra=("source_file",)))
+
+
 def make_year_price_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count, lowest, exact median and highest clean price per make and model year."""
     return reports.make_year_price_report(_listings(spark, folder))

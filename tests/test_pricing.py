@@ -8,7 +8,7 @@ from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from listing_analytics.operators import browse, cleaning, features, model, publish
+from listing_analytics.operators import browse, cleaning, features, model, publish, reports
 from listing_analytics.plans import pricing, queries
 from listing_analytics.schema import SCALED_FEATURES
 
@@ -250,6 +250,28 @@ def test_model_evaluation_matches_brute_force(spark, sf001):
     assert np.isclose(got.share_close, np.mean(acc >= 90), rtol=1e-9)
 
 
+def test_accuracy_by_week_matches_brute_force(spark, sf001):
+    listings, terms = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("listings", "model_terms"))
+    weeks = {}
+    for r in publish.with_accuracy(pricing.scored_test_rows(listings, terms, extra=("source_file",))).collect():
+        weeks.setdefault(int(r.source_file[5:10]), []).append(r.perc_diff)
+    got = {r.arrival_week: r for r in queries.accuracy_by_arrival_week(spark, sf001).collect()}
+    assert got.keys() == weeks.keys()
+    for week, every in weeks.items():
+        known = [float(a) for a in every if a is not None]
+        assert (got[week].n, got[week].n_accuracy) == (len(every), len(known))
+        assert np.allclose([got[week].mean_accuracy, got[week].median_accuracy], [np.mean(known), np.median(known)], rtol=1e-9)
+
+
+def test_accuracy_by_week_without_prices_or_file_numbers(spark):
+    rows = spark.createDataFrame(
+        [("part-00003-a.csv", 90.0, 0.0), ("export.csv", 90.0, 100.0), (None, 70.0, 100.0), ("a-part-00004-b.csv", float("inf"), 100.0)],
+        "source_file string, prediction double, price double",
+    )
+    got = {r.arrival_week: tuple(r)[1:] for r in reports.accuracy_by_arrival_week(rows).collect()}
+    assert got == {3: (1, 0, None, None), None: (3, 2, 80.0, 80.0)}
+
+
 def test_stored_model_must_match_the_features(spark, sf0001):
     terms = spark.read.parquet(f"{sf0001}/model_terms.parquet")
     rows = pricing.clean_raw(spark.read.parquet(f"{sf0001}/listings.parquet"))
