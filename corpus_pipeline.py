@@ -35,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts out passages of several lines that an earlier document holds; a document of nothing else goes."""
+    """Cuts out passages of whole lines that an earlier document holds; a document of nothing else goes."""
     return _without_emptied(docs, without_repeated_chunks(spark, docs).withColumn("changed", F.col("removed_lines") > 0))
 
 

@@ -1,10 +1,12 @@
-"""Removing passages of several lines that documents share.
-
-A text's lines are hashed, and a rolling hash over the last lines decides
-where a chunk ends.  The content alone sets the boundaries, so lines added
-above a passage don't shift those inside it.  Chunks of two or more lines
-whose hashes repeat are compared byte by byte; the first one, by document id
-and place, stays, and the others are cut out.
+"""Removing passages that documents share.
+
+A passage is a run of whole lines: one long line, or several lines of some
+length together.  From every line on, and from every line back, the shortest
+run that is a passage is taken and hashed.  These runs depend on nothing but
+their own lines, so a repeated passage holds the same ones wherever it stands
+and whatever surrounds it, and together they cover all its lines.  Of equal
+runs the first one, by document id and place, stays, and the others are cut
+out.  So each line that goes still stands in an earlier place.
 """
 
 from __future__ import annotations
@@ -14,78 +16,109 @@ from pyspark.sql import functions as F
 
 from listing_analytics.workspace import run_folder
 
-#: Lines in the rolling hash.
-ROLLING_LINES = 2
-#: One in so many places ends a chunk.
-MEAN_LINES = 3
-#: Shorter chunks stay wherever they repeat: headings, signatures and blank lines.
-LEAST_LINES, LEAST_CHARS = 2, 80
+#: Several lines are a passage from so many characters on; shorter ones stay wherever they repeat: headings, signatures and blank lines.
+LEAST_CHARS = 80
+#: One line is a passage from so many words on, or so many characters, as some scripts put no spaces between words.
+LONG_WORDS, LONG_CHARS = 50, 300
+#: A run whose lines weigh so much together is a passage.  Each line weighs 1 at least, so no run has more lines.
+FULL = LEAST_CHARS + 1
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _bound(value: Column, use) -> Column:
+    """`use` of a value that is computed once, however often `use` names it."""
+    return F.transform(F.array(value), use).getItem(0)
+
+
+def _weight(line: Column) -> Column:
+    """FULL for a long line; else its characters and line feed, but less than FULL."""
+    chars = F.length(line)
+    # So many words have at least as many characters, and a space between each two.
+    wordy = (chars >= 2 * LONG_WORDS - 1) & (F.size(F.split(F.trim(line), r"\s+")) >= LONG_WORDS)
+    return F.when((chars >= LONG_CHARS) | wordy, F.lit(FULL)).otherwise(F.least(chars + 1, F.lit(FULL - 1)))
+
+
+def _lines_to_fill(weights: Column) -> Column:
+    """How many of the first weights make a passage; null if all of them don't."""
+    start = F.struct(F.lit(0).alias("weight"), F.lit(0).alias("lines"))
+
+    def step(run: Column, weight: Column) -> Column:
+        return F.when(run["weight"] >= FULL, run).otherwise(F.struct((run["weight"] + weight).alias("weight"), (run["lines"] + 1).alias("lines")))
+
+    return F.aggregate(weights, start, step, lambda run: F.when(run["weight"] >= FULL, run["lines"]))
+
+
 def line_chunks(text: Column) -> Column:
-    """The chunks of a text, in order: array of (first line from 0, number of lines, hash)."""
-    hashes = F.transform(_lines(text), lambda line: F.xxhash64(line))
+    """The shortest passages from each line of a text on and back: array of (first line from 0, number of lines, digest)."""
+
+    def of_lines(lines: Column) -> Column:
+        weights, digests = F.transform(lines, _weight), F.transform(lines, lambda line: F.sha2(line, 256))
+        return _bound(F.struct(weights.alias("weights"), digests.alias("digests")), of_facts)
+
+    def of_facts(facts: Column) -> Column:
+        weights = facts["weights"]
+
+        def onward(place: Column, most: int) -> Column:
+            return _lines_to_fill(F.slice(weights, place + 1, most))
 
-    def ends_chunk(hashes: Column, place: Column) -> Column:
-        rolling = F.xxhash64(*[F.get(hashes, place - k) for k in range(ROLLING_LINES)])
-        return (F.pmod(rolling, F.lit(MEAN_LINES)) == 0) | (place == F.size(hashes) - 1)
+        def back(place: Column, most: int) -> Column:
+            first = F.greatest(place - most + 1, F.lit(0))
+            return _lines_to_fill(F.reverse(F.slice(weights, first + 1, place - first + 1)))
 
-    # Each step of a `transform` over an array of one binds a value that the next step uses many times.
-    def of_hashes(hashes: Column) -> Column:
-        ends = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda place: ends_chunk(hashes, place))
-        return F.transform(F.array(ends), lambda found: of_ends(hashes, found)).getItem(0)
+        # Two lines mostly do; only where they don't are more looked at.  A run is one number here, so that equal ones are quickly found.
+        places = F.sequence(F.lit(0), F.size(weights) - 1)
+        width = FULL + 1
+        ahead = F.transform(places, lambda p: p.cast("long") * width + F.coalesce(*[onward(p, most) for most in (2, 8, FULL)]))
+        behind = F.transform(places, lambda p: _bound(F.coalesce(*[back(p, most) for most in (2, 8, FULL)]), lambda n: (p - n + 1).cast("long") * width + n))
+        runs = F.array_distinct(F.array_compact(F.concat(ahead, behind)))
 
-    def of_ends(hashes: Column, ends: Column) -> Column:
-        def chunk(end: Column, number: Column) -> Column:
-            first = F.when(number == 0, F.lit(0)).otherwise(F.get(ends, number - 1) + 1)
-            lines = end - first + 1
-            return F.struct(first.alias("first"), lines.alias("lines"), F.xxhash64(F.slice(hashes, first + 1, lines)).alias("hash"))
+        def chunk(run: Column) -> Column:
+            first, lines = F.floor(run / width).cast("int"), F.pmod(run, F.lit(width)).cast("int")
+            digest = F.unhex(F.sha2(F.array_join(F.slice(facts["digests"], first + 1, lines), ""), 256))
+            return F.struct(first.alias("first"), lines.alias("lines"), digest.alias("digest"))
 
-        return F.transform(ends, chunk)
+        return F.transform(runs, chunk)
 
-    return F.transform(F.array(hashes), of_hashes).getItem(0)
+    return _bound(_lines(text), of_lines)
 
 
 def repeated_chunks(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, version, first, lines) of every chunk that an earlier document, or an earlier place, holds byte for byte.
+    """(id, version, first, lines) of every passage that an earlier document, or an earlier place, holds as well.
 
     `version` is a hash of the text that tells apart rows with the same id.
+    A passage that overlaps its own first occurrence isn't a repetition.
     """
     folder = run_folder(spark, "line_chunks")
-    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
-    chunks = rows.select("id", "version", "text", F.explode(line_chunks(F.col("text"))).alias("chunk")).select("id", "version", "text", "chunk.*")
-    chunks = chunks.where(F.col("lines") >= LEAST_LINES)
-    often = chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    found = chunks.withColumn("body", F.array_join(F.slice(_lines(F.col("text")), F.col("first") + 1, F.col("lines")), "\n")).drop("text")
-    found = found.where(F.length("body") >= LEAST_CHARS).join(often, "hash", "left_semi")
-    found.write.parquet(f"{folder}/chunks")
-    found = spark.read.schema(found.schema).parquet(f"{folder}/chunks")
-    place = F.struct("id", "version", "first")
-    originals = found.groupBy("hash", "body").agg(F.min(place).alias("original"))
-    return found.join(originals, ["hash", "body"]).where(place != F.col("original")).select("id", "version", "first", "lines").distinct()
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), line_chunks(F.col(text_column)).alias("chunks"))
+    found = rows.select("id", "version", F.explode("chunks").alias("chunk")).select("id", "version", "chunk.*")
+    found.write.parquet(folder)
+    found = spark.read.schema(found.schema).parquet(folder)
+    originals = found.groupBy("digest").agg(F.min(F.struct("id", "version", "first")).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    same_text = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("version") == F.col("original.version"))
+    again = ~same_text | (F.col("first") >= F.col("original.first") + F.col("lines"))
+    return found.join(originals, "digest").where(again).select("id", "version", "first", "lines")
 
 
 def without_repeated_chunks(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """`documents` with repeated chunks cut out of the text, and removed_lines, the number of lines that went.
+    """`documents` with repeated passages cut out of the text, and removed_lines, the number of lines that went.
 
     A text that holds nothing else becomes empty.  Null stays null; equal rows
     with the same id count as one document and keep the same text; rows
     without an id come before all others.
     """
     removed = repeated_chunks(spark, documents, id_column, text_column)
-    spans = removed.groupBy("id", "version").agg(F.collect_list(F.struct("first", "lines")).alias("__gone"))
+    spans = removed.groupBy("id", "version").agg(F.collect_set(F.struct("first", "lines")).alias("spans"))
+    every = F.flatten(F.transform("spans", lambda c: F.sequence(c["first"], c["first"] + c["lines"] - 1)))
+    spans = spans.select("id", "version", F.array_distinct(every).alias("__gone"))
     keyed = documents.withColumn("__version", F.xxhash64(text_column))
     same = F.col(id_column).eqNullSafe(F.col("id")) & (F.col("__version") == F.col("version"))
     joined = keyed.join(spans, same, "left")
-    gone = F.flatten(F.transform("__gone", lambda c: F.sequence(c["first"], c["first"] + c["lines"] - 1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(_lines(F.col(text_column))) - 1), gone)
-    lines = F.transform(F.array(_lines(F.col(text_column))), lambda every: F.array_join(F.transform(kept, lambda k: F.get(every, k)), "\n")).getItem(0)
-    count = F.aggregate("__gone", F.lit(0), lambda total, c: total + c["lines"])
+    kept = F.array_except(F.sequence(F.lit(0), F.size(_lines(F.col(text_column))) - 1), "__gone")
+    lines = _bound(_lines(F.col(text_column)), lambda every: F.array_join(F.transform(kept, lambda k: F.get(every, k)), "\n"))
     return joined.select(
         *[F.col(f"`{c}`") if c != text_column else F.when(F.col("__gone").isNull(), F.col(c)).otherwise(lines).alias(c) for c in documents.columns if c != "removed_lines"],
-        F.coalesce(count, F.lit(0)).alias("removed_lines"),
+        F.when(F.col("__gone").isNull(), F.lit(0)).otherwise(F.size("__gone")).alias("removed_lines"),
     )

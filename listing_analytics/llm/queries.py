@@ -40,7 +40,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_line_chunks_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages of several lines that an earlier document holds."""
+    """Every document without the passages of whole lines that an earlier document holds."""
     return without_repeated_chunks(spark, _table(spark, folder, "documents").select("doc_id", "text"))
 
 

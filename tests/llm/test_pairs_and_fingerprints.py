@@ -87,6 +87,29 @@ def test_line_chunks_keep_the_first_of_repeated_passages(spark):
     assert without_repeated_chunks(spark, rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_lines", [1, 2, 3, 5, 8, 12])
+def test_passages_of_fifty_words_go_between_differing_lines(spark, n_lines):
+    random.seed(n_lines)
+
+    def lines(count: int, n_words: int) -> list[str]:
+        return [" ".join(f"w{random.randrange(10**6)}" for _ in range(n_words)) for _ in range(count)]
+
+    texts, left = [], {}
+    for i in range(0, 60, 2):
+        shared, above, below = lines(n_lines, -(-52 // n_lines)), lines(3, 9), lines(2, 60)
+        texts += [(i, "\n".join(lines(2, 12) + shared + lines(3, 7))), (i + 1, "\n".join(above + shared + below))]
+        left |= {i: texts[-2][1], i + 1: "\n".join(above + below)}
+    got = {r.doc_id: r.text for r in without_repeated_chunks(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got == left
+
+
+def test_passages_that_overlap_their_first_occurrence_stay(spark):
+    line = "a line of forty-five characters, said again.."
+    texts = [(1, "\n".join([line] * 3)), (2, "\n".join([line] * 4)), (3, f"{line}\nother")]
+    got = without_repeated_chunks(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {1: (texts[0][1], 0), 2: ("", 4), 3: (texts[2][1], 0)}
+
+
 def test_fingerprints_of_several_columns_equal_those_of_each(spark):
     rows = spark.createDataFrame([(1, "a b c d", "b c d e"), (2, "b c d e", None), (3, None, ""), (4, "", "x" * 50_000 + " y")], "id int, a string, b string")
     both = rows.select(fingerprints.fingerprints("a", "b").alias("of"), fingerprints.fingerprint("a").alias("a"), fingerprints.fingerprint("b").alias("b"))
