@@ -5,7 +5,8 @@ tags and classes become one node of the host's tree.  What a node holds on
 different pages tells what it is for.  Adverts and notices repeat, articles
 don't, so a node's importance is one minus the mean entropy of its texts over
 the pages, with a small share for how much its layout varies.  Branches under
-a node of low importance are cut from every page.
+a node of low importance are cut from every page.  Pages with the same article
+count as one.
 
 A host with few pages can't show what repeats.  The same tree is therefore
 also kept for all hosts together, and a node must be important in both.
@@ -103,34 +104,58 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     return page.found
 
 
+def _article(found: list[tuple[str, str]]) -> int:
+    """A hash that pages with the same article share, whatever stands around it.
+
+    The article is the main heading and the element kind with the most text.
+    Where there is no heading, a long notice could pass for it, so all blocks count.
+    """
+    size: dict[str, int] = {}
+    for path, text in found:
+        size[path] = size.get(path, 0) + len(text)
+    heading = [block for block in found if block[0].rpartition("/")[2].partition(".")[0] == "h1"]
+    most = max(size, key=lambda path: (size[path], path), default="")
+    parts = heading + [block for block in found if block[0] == most] if heading else found
+    return xxhash.xxh3_64_intdigest("\n".join(text for _, text in parts)) >> 1
+
+
 def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Once for each page and node: the node itself (kind 0), its texts (1) and its layout, the number of its blocks (2)."""
+    """For each page its article and its nodes, each with the hashes of its texts."""
     for batch in batches:
         rows = []
-        for host, html in zip(batch["host"], batch["html"], strict=True):
+        for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
             held: dict[str, list[int]] = {}
-            for path, text in blocks(html):
+            found = blocks(html)
+            for path, text in found:
                 held.setdefault(path, []).append(xxhash.xxh3_64_intdigest(text) >> 1)
-            for path, texts in held.items():
-                rows += [(host, path, 0, 0), (host, path, 2, len(texts)), *((host, path, 1, text) for text in set(texts))]
-        yield pd.DataFrame(rows, columns=["host", "path", "kind", "value"])
+            rows.append((host, page, _article(found), [{"path": path, "texts": held[path]} for path in sorted(held)]))
+        yield pd.DataFrame(rows, columns=["host", "page", "article", "nodes"])
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
+def observed_nodes(pages: DataFrame) -> DataFrame:
+    """(host, page, article, nodes) of `pages`, which has columns host, page and html; written out, so that pages are read once for it."""
+    seen = pages.select("host", "page", "html").mapInPandas(_observed, "host string, page long, article long, nodes array<struct<path: string, texts: array<long>>>")
+    folder = run_folder(pages.sparkSession, "site_style")
+    seen.write.parquet(folder)
+    return pages.sparkSession.read.schema(seen.schema).parquet(folder)
+
+
+def style_tree(observed: DataFrame) -> DataFrame:
     """(host, path, pages, importance) of every node of every host's tree, and of the tree of all hosts together.
 
-    `pages` has columns host and html.
+    Pages with the same article count as one in each tree, or copies would
+    make the article look like something that pages share.
     """
-    seen = pages.mapInPandas(_observed, "host string, path string, kind int, value long")
-    own = seen.groupBy("host", "path", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
-    # The counts are read more than once; written out, they cost one reading of the pages.
-    folder = run_folder(pages.sparkSession, "site_style")
-    own.write.parquet(folder)
-    own = pages.sparkSession.read.schema(own.schema).parquet(folder)
-    every = own.groupBy(F.lit(ALL_HOSTS).alias("host"), "path", "kind", "value").agg(F.sum("n").alias("n"))
+    trees = observed.select("host", "page", "article", "nodes").union(observed.select(F.lit(ALL_HOSTS), "page", "article", "nodes"))
+    once = trees.groupBy("host", "article").agg(F.min(F.struct("page", "nodes")).alias("first"))
+    held = once.select("host", F.explode("first.nodes").alias("node")).select("host", "node.*")
+    # For each page and node: the node itself (kind 0), its texts (1) and its layout, the number of its blocks (2).
+    texts = F.transform(F.array_distinct("texts"), lambda text: F.struct(F.lit(1).alias("kind"), text.alias("value")))
+    other = F.array(*[F.struct(F.lit(kind).alias("kind"), value.cast("long").alias("value")) for kind, value in ((0, F.lit(0)), (2, F.size("texts")))])
+    counts = held.select("host", "path", F.explode(F.concat(other, texts)).alias("fact")).groupBy("host", "path", "fact.kind", "fact.value").agg(F.count(F.lit(1)).alias("n"))
     # A text on n pages has entropy log n, and counts once for each of them; the same sum over the layouts gives that of the layout.
     weighted = F.col("n") * F.log("n")
-    nodes = own.union(every).groupBy("host", "path").agg(
+    nodes = counts.groupBy("host", "path").agg(
         F.sum(F.when(F.col("kind") == 0, F.col("n"))).alias("pages"),
         (F.sum(F.when(F.col("kind") == 1, weighted)) / F.sum(F.when(F.col("kind") == 1, F.col("n")))).alias("repeats"),
         F.sum(F.when(F.col("kind") == 2, weighted)).alias("layout"),
@@ -148,7 +173,8 @@ def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^\w+://([^/?#:]*)", 1))
     hosted = pages.withColumn("__host", host)
-    tree = style_tree(hosted.select(F.col("__host").alias("host"), F.col(html_column).alias("html")))
+    seen = hosted.select(F.col("__host").alias("host"), F.xxhash64(html_column).alias("page"), F.col(html_column).alias("html"))
+    tree = style_tree(observed_nodes(seen))
     low = tree.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("paths"))
     shared = low.where(F.col("host") == ALL_HOSTS).agg(F.first("paths").alias("__shared"))
     own = low.where(F.col("host") != ALL_HOSTS).select(F.col("host").alias("__host"), F.col("paths").alias("__own"))

@@ -110,6 +110,21 @@ def test_main_text_without_what_pages_share(spark):
     assert got == {i: f"Story {i}\nText & more of {i}\nEnd {i}." for i in range(20)} | {20: "", 21: "", 22: "a < b c"}
 
 
+def _stories(host: str, stories: list[int]) -> list[tuple[str, str]]:
+    """Pages of one host, with adverts that take turns."""
+    page = "<body><div class=promo>Buy {ad}</div><article><h1>Story {i}</h1><p>Text of {i}, of some length</p><p>End {i}.</p></article></body>"
+    return [(f"http://{host}/{k}", page.format(i=i, ad=k % 3)) for k, i in enumerate(stories)]
+
+
+@pytest.mark.parametrize("stories", [[1, 1], [1, 1, 2], [1] * 30 + list(range(2, 22))])
+def test_copies_of_an_article_keep_its_text(spark, stories):
+    rows = _stories("copies.example", stories)
+    got = {r.url: r.main_text for r in site_style.main_texts(spark.createDataFrame(rows, "url string, html string")).collect()}
+    for (url, _), i in zip(rows, stories, strict=True):
+        assert got[url].endswith(f"Story {i}\nText of {i}, of some length\nEnd {i}.")
+        assert len(stories) < 10 or "Buy" not in got[url]
+
+
 def _labelled(count: int) -> list[tuple[int, str, int]]:
     """Texts of random words; one in four has a few insults made up for the test, or signs instead of stops."""
     random.seed(count)
