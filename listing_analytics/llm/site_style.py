@@ -165,6 +165,19 @@ def style_tree(observed: DataFrame) -> DataFrame:
     return nodes.select("host", "path", "pages", F.when(F.col("pages") > 1, importance).otherwise(1.0).alias("importance"))
 
 
+def _cut_paths(observed: DataFrame, tree: DataFrame) -> DataFrame:
+    """(host, page, cut): for pages that have any, their own paths that lie in a branch of low importance."""
+    low = tree.where(F.col("importance") < LEAST_IMPORTANCE).select(F.col("host").alias("tree"), F.col("path").alias("branch"))
+    held = observed.select("host", "page", F.explode("nodes.path").alias("path"))
+    parts = F.split("path", "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
+    branches = F.filter(above, lambda branch: (branch != "") | (F.col("path") == ""))
+    known = held.select("host", "path").distinct().select("host", "path", F.explode(branches).alias("branch"))
+    known = known.select("host", "path", "branch", F.explode(F.array("host", F.lit(ALL_HOSTS))).alias("tree"))
+    cut = known.join(low, ["tree", "branch"], "left_semi").select("host", "path").distinct()
+    return held.join(cut, ["host", "path"], "left_semi").groupBy("host", "page").agg(F.collect_set("path").alias("cut"))
+
+
 def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """`pages` with main_text: the blocks of text in important branches, joined by line feeds.
 
@@ -172,24 +185,18 @@ def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     the empty text.  Pages without a host share one tree.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^\w+://([^/?#:]*)", 1))
-    hosted = pages.withColumn("__host", host)
-    seen = hosted.select(F.col("__host").alias("host"), F.xxhash64(html_column).alias("page"), F.col(html_column).alias("html"))
-    tree = style_tree(observed_nodes(seen))
-    low = tree.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("paths"))
-    shared = low.where(F.col("host") == ALL_HOSTS).agg(F.first("paths").alias("__shared"))
-    own = low.where(F.col("host") != ALL_HOSTS).select(F.col("host").alias("__host"), F.col("paths").alias("__own"))
+    # Whether a path is cut depends on the host alone, so pages whose hashes happen to be equal do no harm.
+    hosted = pages.withColumn("__host", host).withColumn("__page", F.xxhash64(html_column))
+    observed = observed_nodes(hosted.select(F.col("__host").alias("host"), F.col("__page").alias("page"), F.col(html_column).alias("html")))
+    cut = _cut_paths(observed, style_tree(observed)).select(F.col("host").alias("__host"), F.col("page").alias("__page"), F.col("cut").alias("__cut"))
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, own: pd.Series, shared: pd.Series) -> pd.Series:
-        def text(page: str | None, *cut: list[str] | None) -> str:
-            gone = {path for paths in cut if paths is not None for path in paths}
-            kept = []
-            for path, block in blocks(page):
-                if not any(path == g or path.startswith(g + "/") for g in gone):
-                    kept.append(block)
-            return "\n".join(kept)
-
-        return pd.Series([text(*row) for row in zip(html, own, shared, strict=True)], dtype=object)
-
-    joined = hosted.join(own, "__host", "left").join(F.broadcast(shared))  # one row
-    return joined.withColumn("main_text", extract(html_column, "__own", "__shared")).drop("__host", "__own", "__shared")
+    def extract(html: pd.Series, cut: pd.Series) -> pd.Series:
+        def text(page: str | None, gone: list[str] | None) -> str:
+            gone = set() if gone is None else set(gone)
+            return "\n".join(block for path, block in blocks(page) if path not in gone)
+
+        return pd.Series([text(*row) for row in zip(html, cut, strict=True)], dtype=object)
+
+    joined = hosted.join(cut, ["__host", "__page"], "left")
+    return joined.withColumn("main_text", extract(html_column, "__cut")).drop("__host", "__page", "__cut")

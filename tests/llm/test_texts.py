@@ -125,6 +125,13 @@ def test_copies_of_an_article_keep_its_text(spark, stories):
         assert len(stories) < 10 or "Buy" not in got[url]
 
 
+def test_each_page_gets_only_its_own_paths_to_cut(spark):
+    rows = [(f"h{h}", 100 * h + i, f"<body><div class=ad{h}>Buy</div><div class=ad{h}><p>now</p></div><h1>Story {h} {i}</h1></body>") for h in range(5) for i in range(6)]
+    observed = site_style.observed_nodes(spark.createDataFrame(rows, "host string, page long, html string"))
+    got = {r.page: (r.host, sorted(r.cut)) for r in site_style._cut_paths(observed, site_style.style_tree(observed)).collect()}
+    assert got == {page: (host, [f"/body/div.ad{host[1]}", f"/body/div.ad{host[1]}/p"]) for host, page, _ in rows}
+
+
 def _labelled(count: int) -> list[tuple[int, str, int]]:
     """Texts of random words; one in four has a few insults made up for the test, or signs instead of stops."""
     random.seed(count)
