@@ -154,6 +154,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 190 and 0 <= scores[-1] == scores[-2] < 0.3
 
 
+def test_toxicity_counts_every_labelled_text(spark):
+    rows = [r[1:] for r in _labelled(100)]
+    model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows, "text string, label int"))
+    n_words = [sum(len(text.split()) for text, label in rows if label == kind) for kind in (0, 1)]
+    assert model.single.sum(axis=1).tolist() == model.pairs.sum(axis=1).tolist() == n_words
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, t.replace(" ", "$$ ") if bad else t, 1 - bad) for i, t, bad in _labelled(400)]
     model = quality.fit_quality(spark.createDataFrame([r[1:] for r in rows[:300]] + [("x", None)], "text string, label int"))
