@@ -1,20 +1,24 @@
-"""Ready-made jobs over a folder of Parquet tables: documents, labels, benchmark and pages."""
+"""Ready-made jobs over a folder of Parquet tables: documents, labels, benchmark and pages; the last two take their rows as an argument."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.llm import sharding
+from listing_analytics.llm.chat_template import digests
 from listing_analytics.llm.decontamination import benchmark_hits
 from listing_analytics.llm.labels import fold, training_rows
 from listing_analytics.llm.licenses import license_report
 from listing_analytics.llm.line_chunks import without_repeated_chunks
 from listing_analytics.llm.near_duplicates import near_duplicates
 from listing_analytics.llm.quality import fit_quality, with_quality
+from listing_analytics.llm.reply_trees import conversations
 from listing_analytics.llm.site_style import main_texts
 from listing_analytics.llm.tokens import encode_and_decode
 from listing_analytics.llm.toxicity import fit_toxicity, with_toxicity
+from listing_analytics.llm.whitening import distance_from_identity, fit_whitening, whitened
 from listing_analytics.workspace import run_folder
 
 SHARDS = 8
@@ -23,6 +27,8 @@ THRESHOLD = 0.3
 #: Folds of the labelled documents, and the one that is kept for testing, by label.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 4, 2
+#: Components that whitened embeddings have at most.
+COMPONENTS = 32
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +111,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT
     scored = with_quality(spark, documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return scored.select("doc_id", "held_out", F.col("quality").alias("score"), (F.col("quality") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def whitened_components(spark: SparkSession, vectors: DataFrame) -> DataFrame:
+    """The leading whitened components of `vectors` (vec_id and vector, an array of whole numbers), one row each.
+
+    `deviation` is the squared distance from the mean times the squared number
+    of rows; it is exact, and null if it doesn't fit 64 bits.
+    """
+    model = fit_whitening(vectors, "vector", COMPONENTS)
+    n = F.lit(model.moments.rows).cast("long")
+    sums = F.lit(model.moments.sums).cast("array<long>")
+    offsets = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.coalesce(x, F.lit(0))), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = whitened(vectors.withColumn("deviation", deviation), "vector", model)
+    error = distance_from_identity(found, "whitened")
+    explained = F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place"))
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        explained.alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def conversation_digests(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """What each formatted conversation says when it is read back: digests of its turns and of the text that trains a model.
+
+    `turns` has conv_id, turn, role and text; each turn answers the one before
+    it, and a null turn comes first.
+    """
+    placed = turns.select(F.col("conv_id").alias("tree"), F.coalesce(F.col("turn").cast("long"), F.lit(-(1 << 63))).alias("message"), "role", "text")
+    before = F.lag("message").over(Window.partitionBy("tree").orderBy("message"))
+    replies = placed.select("tree", "message").distinct().select("tree", "message", before.alias("parent"), F.lit(0).alias("score"))
+
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def read_back(texts: pd.Series, trained: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([digests(text, [(span["start"], span["end"]) for span in spans]) for text, spans in zip(texts, trained, strict=True)])
+
+    return conversations(spark, placed, replies).select(F.col("tree").alias("conv_id"), read_back("text", "trained").alias("read")).select("conv_id", "read.*")
