@@ -57,18 +57,21 @@ def best_paths(spark: SparkSession, messages: DataFrame, branches: int) -> DataF
     numbered from 1 by the sum of their scores, highest first, then by their
     last message; `below` counts the messages that follow on the branch.
     """
-    levels = _steps(spark, messages, run_folder(spark, "reply_trees"))
+    folder = run_folder(spark, "reply_trees")
+    levels = _steps(spark, messages, folder)
     answered = levels[0].where(F.col("up").isNotNull()).select("tree", F.col("up").alias("message"))
     ends = levels[-1].where(F.col("up").isNull()).join(answered, ["tree", "message"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.col("score").desc(), "message")
     ranked = ends.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
-    paths = ranked.select("tree", "branch", F.lit(0).cast("long").alias("below"), "message")
-    for number, level in enumerate(levels[:-1]):
-        # Every row stays and adds the one that lies 2^number steps above it.
-        further = level.where(F.col("up").isNotNull()).select("tree", "message", "up")
-        both = F.array(F.struct("below", "message"), F.struct((F.col("below") + (1 << number)).alias("below"), F.col("up").alias("message")))
-        paths = paths.join(further, ["tree", "message"], "left").select("tree", "branch", F.explode(both).alias("step")).select("tree", "branch", "step.*").where(F.col("message").isNotNull())
-    return paths
+    found = ranked.select("tree", "branch", F.lit(0).cast("long").alias("below"), "message")
+    found.write.parquet(f"{folder}/paths/part=0")
+    # The longest steps come first, so only the last rounds have to do with most of the messages.
+    for number in reversed(range(len(levels) - 1)):
+        further = levels[number].where(F.col("up").isNotNull()).select("tree", "message", "up")
+        paths = spark.read.schema(found.schema).parquet(f"{folder}/paths/*")
+        above = paths.join(further, ["tree", "message"]).select("tree", "branch", (F.col("below") + (1 << number)).alias("below"), F.col("up").alias("message"))
+        above.write.parquet(f"{folder}/paths/part={number + 1}")
+    return spark.read.schema(found.schema).parquet(f"{folder}/paths/*")
 
 
 def conversations(spark: SparkSession, texts: DataFrame, replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -85,9 +88,6 @@ def conversations(spark: SparkSession, texts: DataFrame, replies: DataFrame, bra
     tree, message = F.struct("tree").alias("tree"), F.struct("message").alias("message")
     parent = F.when(F.col("parent").isNotNull(), F.struct(F.col("parent").alias("message")))
     paths = best_paths(spark, replies.select(tree, message, parent.alias("parent"), "score"), branches)
-    path = f"{run_folder(spark, 'reply_trees')}/paths"
-    paths.write.parquet(path)
-    paths = spark.read.schema(paths.schema).parquet(path)
     texts = texts.select(tree, message, "role", "text")
     large = F.broadcast(texts.groupBy("tree").count().where(F.col("count") > LARGE_TREE).select("tree"))  # one row for LARGE_TREE messages at most
     chosen = texts.join(large, "tree", "left_semi").join(paths.select("tree", "message").distinct(), ["tree", "message"], "left_semi")

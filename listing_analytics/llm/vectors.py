@@ -19,7 +19,7 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     """The rows of a list column as doubles; a vector shorter than `width` is filled up with zeros."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     if len(values) == len(column) * width:
-        return values.reshape(-1, width)
+        return values.reshape(len(column), width)
     filled = np.zeros((len(column), width))
     lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
     filled[np.arange(width) < lengths[:, None]] = values
