@@ -16,7 +16,6 @@ import inspect
 import sys
 
 from listing_analytics.plans import pricing, queries
-from listing_analytics.sources.files import read_listings_csv
 
 
 def available() -> dict:
@@ -53,8 +52,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"listing-analytics {args.query}").getOrCreate()
     if publishing:
-        listings = read_listings_csv(spark, args.folder)
-        result = pricing.train_and_publish(spark, listings.withColumn("listing_id", listings["listing_id"].try_cast("bigint")), args.target)
+        result = pricing.publish_export(spark, args.folder, args.target)
     else:
         result = names[args.query](spark, args.folder)
     if args.output:

@@ -13,6 +13,7 @@ location and swaps the catalog entry over to it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,19 @@ from listing_analytics.workspace import unique_name
 ORDER_COLUMN = "__listing_order"
 
 
-def timestamp_text(c: str, session_time_zone: str) -> F.Column:
+def timestamp_text(c: str) -> F.Column:
     """A timestamp as ISO-8601 text in UTC with microseconds, e.g.
-    ``2021-01-09T21:24:06.111157Z``, whatever the session's time zone."""
-    utc = F.to_utc_timestamp(F.col(c), session_time_zone)
-    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    ``2021-01-09T21:24:06.111157Z``, whatever the session's time zone.
+
+    It is put together from the microseconds since 1970, so hours that a time
+    zone skips or repeats don't matter.
+    """
+    micros, day = F.unix_micros(c), 86_400_000_000
+    date = F.date_from_unix_date(F.floor(micros / F.lit(day)).cast("int")).cast("string")
+    rest = F.pmod(micros, F.lit(day))
+    hours, minutes, seconds = (F.floor(rest / F.lit(unit)) for unit in (3_600_000_000, 60_000_000, 1_000_000))
+    text = F.format_string("%sT%02d:%02d:%02d.%06dZ", date, hours, minutes % 60, seconds % 60, rest % 1_000_000)
+    return F.when(F.col(c).isNotNull(), text)
 
 
 def as_text(df: DataFrame, keep_order: bool = True) -> DataFrame:
@@ -46,9 +55,8 @@ def as_text(df: DataFrame, keep_order: bool = True) -> DataFrame:
     With `keep_order`, the numeric listing id is carried along in a helper
     column so "first row" means the smallest id, not the smallest text.
     """
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
     cols = [
-        (timestamp_text(f.name, zone) if f.dataType.typeName() == "timestamp" else F.col(f.name).cast("string")).alias(f.name)
+        (timestamp_text(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name).cast("string")).alias(f.name)
         for f in df.schema.fields
     ]
     if keep_order and "listing_id" in df.columns:
@@ -154,6 +162,29 @@ def ensure_table(spark: SparkSession, table: str, location: str) -> bool:
     return True
 
 
+def text_layout(names: Sequence[str], width: int, key: str = "vin", key_width: int = TEXT_KEY_WIDTH) -> list[tuple[str, str]]:
+    """(name, SQL type) of a table that holds every value as text of limited length."""
+    return [(name, f"VARCHAR({key_width if name == key else width})") for name in names]
+
+
+def create_typed_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]], location: str) -> None:
+    """Declare `table` with (name, SQL type) columns, empty, at `location`; a table that exists stays as it is, rows and all.
+
+    A VARCHAR(n) column makes Spark refuse longer text on every later write.
+    """
+    ddl = ", ".join(f"`{name}` {kind}" for name, kind in columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}'")
+
+
+def described_table(spark: SparkSession, table: str) -> DataFrame:
+    """One row per column as the catalog declares it: position, column_name, data_type, max_length of text, and the table's n_rows."""
+    declared = spark.sql(f"DESCRIBE TABLE {table}").collect()[: len(spark.table(table).columns)]
+    length = [re.fullmatch(r"varchar\((\d+)\)", row["data_type"]) for row in declared]
+    rows = [(i, row["col_name"], "string" if n else row["data_type"], int(n[1]) if n else None) for i, (row, n) in enumerate(zip(declared, length), 1)]
+    described = spark.createDataFrame(rows, "position int, column_name string, data_type string, max_length int")
+    return described.withColumn("n_rows", F.lit(spark.table(table).count()).cast("bigint"))
+
+
 def append_by_name(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Append `rows` to `table`, matching columns by name rather than position.
 

@@ -13,8 +13,9 @@ the driver.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.operators import cleaning, features, model, publish, tables
 from listing_analytics.schema import PREDICTION_COLUMNS, PREDICTIONS_DDL, RAW_FEATURES, SCALED_FEATURES, SCALED_INPUTS
+from listing_analytics.sources.files import read_listings_csv
 from listing_analytics.workspace import run_folder
 
 log = logging.getLogger(__name__)
@@ -98,19 +100,20 @@ def fit_raw(listings: DataFrame, **params):
 def publish_rows(
     spark: SparkSession,
     conformed: DataFrame,
-    stored: DataFrame,
+    stored: DataFrame | None,
     target: str,
     run: str,
     order=("listing_id",),
+    name: str | None = None,
 ) -> DataFrame:
     """Append the new valid VINs of `conformed` to the Parquet folder `target`.
 
-    `stored` is the predictions table as it stands; rows appended to
-    `target` by earlier runs count as stored too, so a rerun appends
-    nothing.  The run folder receives, in one pass over the input, every
+    Rows appended to `target` by earlier runs count as stored, so a rerun
+    appends nothing; so do those of the optional table `stored`.  The run folder receives, in one pass over the input, every
     checked row under ``checked/outcome=<accepted or reason>`` (the
     rejected ones are the quarantine).  The new rows are written once,
-    straight into their own partition ``<target>/run=<run name>``: it did
+    straight into their own partition ``<target>/run=<name>``, named after
+    the run folder by default: it did
     not exist when the stored VINs were listed, so appending cannot change
     what this run compares against.  Returns the appended rows as written.
     """
@@ -120,21 +123,30 @@ def publish_rows(
     staged.write.partitionBy("outcome").parquet(checked)
     # The schema is given so a batch with no rows reads back as empty.
     accepted = spark.read.schema(staged.schema).parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")
-    current = stored.select("vin")
-    existing = _existing(spark, target)
-    if existing is not None:
-        current = current.unionByName(existing.select("vin"))
-    run_name = run.rstrip("/").rsplit("/", 1)[-1].replace("=", "-")
-    appended = f"{target}/run={run_name}"
+    known = [t.select("vin") for t in (stored, _existing(spark, target)) if t is not None]
+    current = reduce(DataFrame.unionByName, known) if known else None
+    name = name or run.rstrip("/").rsplit("/", 1)[-1].replace("=", "-")
+    appended = f"{target}/run={name}"
     # The VIN column of the staged rows is a cheap source of the batch's keys.
     publish.publishable_rows(accepted, current, order, batch_keys=accepted.select("vin")).write.parquet(appended)
     return spark.read.parquet(appended)
 
 
-def create_predictions_table(spark: SparkSession, target: str) -> None:
-    """Create an empty predictions table, with its column types, in the folder `target`; one that exists stays as it is."""
+def create_predictions_table(spark: SparkSession, target: str, rows: DataFrame | None = None) -> None:
+    """Create a predictions table, with its column types, in the folder `target`; one that exists stays as it is.
+
+    It starts with `rows`, which count as run 0, or empty.
+    """
     if not tables.has_data(spark, target):
-        spark.createDataFrame([], PREDICTIONS_DDL).write.parquet(f"{target}/run=created")
+        first = spark.createDataFrame([], PREDICTIONS_DDL) if rows is None else rows.select(*PREDICTION_COLUMNS)
+        first.write.parquet(f"{target}/run=0")
+
+
+def next_run(spark: SparkSession, target: str) -> int:
+    """The number after that of the newest run folder in `target`, whether or not that run appended anything."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(target)
+    names = [status.getPath().getName() for status in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+    return 1 + max((int(name[4:]) for name in names if name.startswith("run=") and name[4:].isdigit()), default=0)
 
 
 def train_and_publish(
@@ -158,8 +170,17 @@ def train_and_publish(
         model.model_terms(spark, fitted, SCALED_FEATURES).write.parquet(f"{run}/model_terms")
         log.info("price model: coefficients %s, intercept %s", fitted.coefficients, fitted.intercept)
         conformed = publish.conform_rows(model.score_with_model(test, fitted, SCALED_FEATURES))
-        known = predictions_table(spark, target) if stored is None else stored
-        return publish_rows(spark, conformed, known, target, run)
+        return publish_rows(spark, conformed, stored, target, run, name=str(next_run(spark, target)))
+
+
+def publish_export(spark: SparkSession, paths: str | Sequence[str], target: str) -> DataFrame:
+    """Main job from a headered CSV export into the standing table in `target`; returns the rows it appended.
+
+    Each export is scaled, split and fitted on its own.  Publishing it again
+    appends nothing.
+    """
+    listings = read_listings_csv(spark, paths)
+    return train_and_publish(spark, listings.withColumn("listing_id", F.col("listing_id").try_cast("bigint")), target)
 
 
 def predictions_table(spark: SparkSession, target: str) -> DataFrame:
@@ -167,6 +188,11 @@ def predictions_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*PREDICTION_COLUMNS)
 
 
+def predictions_by_run(spark: SparkSession, target: str) -> DataFrame:
+    """The table with the number of the run that appended each row; 0 for those it started with."""
+    return spark.read.parquet(target).select(*PREDICTION_COLUMNS, F.col("run").cast("int").alias("run"))
+
+
 def quarantined(spark: SparkSession, run: str) -> DataFrame:
     """Rows a publishing run rejected, with their reason."""
     return spark.read.parquet(f"{run}/checked").where(F.col("outcome") != "accepted")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,14 +18,21 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.numbers import round_half_even_exact
 from listing_analytics.functions.text import features_text
-from listing_analytics.operators import browse, cleaning, features, lines, model, publish, reports, requests, tables
-from listing_analytics.plans import pricing
+from listing_analytics.operators import browse, bucketed, cleaning, features, lines, model, publish, reports, requests, tables
+from listing_analytics.plans import market, model_studies, pricing
 from listing_analytics.schema import (
     ELEVEN_COLUMNS,
     FEATURE_SETS,
+    PREDICTIONS_DDL,
     RAW_FEATURES,
     SCALED_FEATURES,
     SCALED_INPUTS,
+    STORED_TEXT_COLUMNS,
+    TEXT_VALUE_WIDTH,
+    TEXT_WIDE_VALUE_WIDTH,
+    TYPED_COMPACT_PREDICTIONS,
+    TYPED_PREDICTIONS,
+    UNUSED_COLUMNS,
 )
 from listing_analytics.sources.files import table
 from listing_analytics.workspace import run_folder, unique_name
@@ -267,6 +275,26 @@ def held_out_first_page(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refit_without_implausible_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Training listings whose price doesn't fit the others, with the price that a fit without them expects."""
+    return model_studies.refit_without_implausible_prices(spark, _listings(spark, folder))
+
+
+def backtest_weekly_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival week, the median error of a model fitted on earlier weeks and of the stored model."""
+    return model_studies.backtest_weekly_retraining(spark, _listings(spark, folder), _terms(spark, folder))
+
+
+def adjusted_price_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """What an otherwise equal car costs from each make."""
+    return model_studies.adjusted_price_by_make(spark, _listings(spark, folder))
+
+
+def compare_price_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the stored and newly fitted price models on the same held-out listings."""
+    return model_studies.compare_price_models(spark, _listings(spark, folder), _terms(spark, folder))
+
+
 # Publishing ----------------------------------------------------------
 
 
@@ -307,6 +335,15 @@ def append_new_vins(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select("vin", "prediction", "price", "difference", "source")
 
 
+def append_to_bucketed_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The insert-only merge into a table bucketed by VIN, which leaves the stored rows in place."""
+    name, run = unique_name("bucketed_predictions"), run_folder(spark, "bucketed_predictions")
+    bucketed.create_bucketed_table(spark, name, f"{PREDICTIONS_DDL}, source string", f"{run}/table")
+    bucketed.merge_into_buckets(spark, _stored(spark, folder).withColumn("source", F.lit("stored")), name)
+    bucketed.merge_into_buckets(spark, publish.publishable_rows(_conformed_fixed(spark, folder)).withColumn("source", F.lit("new")), name)
+    return spark.table(name).select("vin", "prediction", "price", "difference", "source")
+
+
 def publish_with_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Publish held-out rows scored by the stored scaled model; returns the appended rows."""
     run = run_folder(spark, "publish_fixed_model")
@@ -408,6 +445,24 @@ def load_listing_files_in_turn(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("vin", "listing_id", "make_name", "model_name", "price", "file_no")
 
 
+def create_empty_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the four typed tables in a new database and describe them as the catalog does."""
+    run, database = run_folder(spark, "typed_tables"), unique_name("listing_tables")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run}'")
+    columns = _listings(spark, folder).columns
+    layouts = {
+        "predictions": TYPED_PREDICTIONS,
+        "compact_predictions": TYPED_COMPACT_PREDICTIONS,
+        "listings_narrow": tables.text_layout([c for c in columns if c not in STORED_TEXT_COLUMNS], TEXT_VALUE_WIDTH),
+        "listings_wide": tables.text_layout([c for c in columns if c not in UNUSED_COLUMNS], TEXT_WIDE_VALUE_WIDTH),
+    }
+    described = []
+    for name, layout in layouts.items():
+        tables.create_typed_table(spark, f"{database}.{name}", layout, f"{run}/{name}")
+        described.append(tables.described_table(spark, f"{database}.{name}").select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, described)
+
+
 def add_listing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Add trim_level and exterior_color to the stored text table."""
     run = run_folder(spark, "listings_text")
@@ -498,3 +553,8 @@ def accuracy_by_arrival_week(spark: SparkSession, folder: str) -> DataFrame:
 def make_year_price_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count, lowest, exact median and highest clean price per make and model year."""
     return reports.make_year_price_report(_listings(spark, folder))
+
+
+def find_underpriced_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cars now offered below their predicted price, by what a buyer saves within each make."""
+    return market.underpriced_offers(_listings(spark, folder), _terms(spark, folder))

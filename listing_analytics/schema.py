@@ -107,6 +107,19 @@ NAME_WIDTH = 50
 PREDICTORS_WIDTH = 200
 DIFFERENCE_FLOOR = -1000
 
+# The two predictions tables with their text lengths declared.
+TYPED_PREDICTIONS = [
+    ("vin", f"VARCHAR({VIN_WIDTH})"),
+    ("model", f"VARCHAR({NAME_WIDTH})"),
+    ("prediction", "DECIMAL(38,2)"),
+    ("price", "DOUBLE"),
+    ("difference", "DECIMAL(5,2)"),
+    ("predictors", f"VARCHAR({PREDICTORS_WIDTH})"),
+    ("make", f"VARCHAR({NAME_WIDTH})"),
+    ("age", "INT"),
+]
+TYPED_COMPACT_PREDICTIONS = [("predictions", "DOUBLE"), ("price", "DOUBLE"), ("predictors", f"VARCHAR({PREDICTORS_WIDTH})")]
+
 # Reasons a scored row can't be stored, in the order they are checked.
 REJECT_REASONS = ["not_finite", "null_difference", "difference_overflow", "too_long"]
 

@@ -38,11 +38,14 @@ def read_listings_csv(spark: SparkSession, paths, multi_line: bool = True, **opt
     Header names are kept as written and extra columns are tolerated.
     Quoted fields may contain commas, doubled quotes and newlines.  An
     empty unquoted field reads as null and a quoted empty field as the
-    empty string; spaces are kept byte for byte.
+    empty string; spaces are kept byte for byte.  `options` are the
+    reader's own, or a `schema` in place of the header's names.
     """
     reader = spark.read.option("header", True).option("inferSchema", False).option("nullValue", NULL_MARK)
     if multi_line:
         reader = reader.option("multiLine", True).option("escape", '"')
+    if "schema" in options:
+        reader = reader.schema(options.pop("schema"))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.csv(paths)
