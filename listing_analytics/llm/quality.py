@@ -115,7 +115,7 @@ class AttentionModel:
 
 
 def fit_quality(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> AttentionModel:
-    """A model learnt on the driver from about `texts` rows of `labelled` (text, label 0 or 1).
+    """A model learnt on the driver from about `texts` rows of `labelled` (doc_id, text, label 0 or 1).
 
     Rows without a label are left out.  Without any rows the model is untrained.
     """

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from listing_analytics.llm import decontamination, licenses, quality, sharding, site_style, tokens, toxicity
+from listing_analytics.llm import decontamination, labels, licenses, quality, sharding, site_style, tokens, toxicity
 from listing_analytics.llm.license_rules import rules
 from listing_analytics.llm.phrase_index import PhraseIndex
 
@@ -147,7 +149,7 @@ def _labelled(count: int) -> list[tuple[int, str, int]]:
 
 def test_toxicity_on_held_out_texts(spark):
     rows = _labelled(600)
-    model = toxicity.fit_toxicity(spark, spark.createDataFrame([r[1:] for r in rows[:400]] + [(None, 0), ("x", None)], "text string, label int"))
+    model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows[:400] + [(None, None, 0), (None, "x", None)], TEXT + ", label int"))
     tested = spark.createDataFrame([(i, t) for i, t, _ in rows[400:]] + [(-1, None), (-2, "")], TEXT)
     scores = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(spark, tested, model).collect()}
     right = sum((scores[i] >= 0.3) == bool(label) for i, _, label in rows[400:])
@@ -155,15 +157,26 @@ def test_toxicity_on_held_out_texts(spark):
 
 
 def test_toxicity_counts_every_labelled_text(spark):
-    rows = [r[1:] for r in _labelled(100)]
-    model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows, "text string, label int"))
-    n_words = [sum(len(text.split()) for text, label in rows if label == kind) for kind in (0, 1)]
+    rows = _labelled(100)
+    model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows, TEXT + ", label int"))
+    n_words = [sum(len(text.split()) for _, text, label in rows if label == kind) for kind in (0, 1)]
     assert model.single.sum(axis=1).tolist() == model.pairs.sum(axis=1).tolist() == n_words
 
 
+@pytest.mark.parametrize("most_sent", [10_000_000, 2])
+def test_training_rows_and_their_sample(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(labels, "MOST_SENT", most_sent)
+    documents = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"), F.lit(0).alias("label"))
+    marked = documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")).where("doc_id < 20000")
+    rows = labels.training_rows(documents, marked, "toxic", 4, 2)
+    held_out = {i for i in range(20_000) if zlib.crc32(str(i).encode()) % 4 == 2}
+    assert {(r.doc_id, r.label) for r in rows.collect()} == {(i, i % 2) for i in range(20_000) if i not in held_out}
+    assert 400 < labels.bounded_sample(rows, 500).count() < 600  # copies of one text are no reason to take more
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, t.replace(" ", "$$ ") if bad else t, 1 - bad) for i, t, bad in _labelled(400)]
-    model = quality.fit_quality(spark.createDataFrame([r[1:] for r in rows[:300]] + [("x", None)], "text string, label int"))
+    model = quality.fit_quality(spark.createDataFrame(rows[:300] + [(None, "x", None)], TEXT + ", label int"))
     tested = spark.createDataFrame([(i, t) for i, t, _ in rows[300:]] + [(-1, None), (-2, "")], TEXT)
     scores = {r.doc_id: r.quality for r in quality.with_quality(spark, tested, model).collect()}
     assert sum((scores[i] >= 0.3) == bool(label) for i, _, label in rows[300:]) >= 97
