@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
+#: Texts whose ids and decoded copies a task holds at once.
+ENCODED_TOGETHER = 1000
 _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -75,7 +77,7 @@ def encode_and_decode(spark: SparkSession, documents: DataFrame, model_path: str
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         processor = load_model(shared.value)
         table = ChunkTable(processor)
-        for texts in batches:
+        for texts in (batch[i : i + ENCODED_TOGETHER] for batch in batches for i in range(0, len(batch), ENCODED_TOGETHER)):
             ids = [table.encode(text or "") for text in texts]
             decoded = [processor.decode(np.frombuffer(packed, "<u4").tolist()) for packed in ids]
             yield pd.DataFrame({"token_ids": ids, "decoded_text": decoded})
