@@ -14,19 +14,25 @@ since then, and the last term that was set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.text import percent_label
 from listing_analytics.operators.browse import page_order
-from listing_analytics.operators.ranking import ordered_positions
+from listing_analytics.operators.ranking import first_rows, ordered_positions
 from listing_analytics.schema import LARGEST_PAGE, PAGE_LIMIT, PAGE_STEP, SEARCH_PLACEHOLDER
 
 # A submitted page size: ASCII digits with optional surrounding white space.
 SIZE_PATTERN = r"^[ \t\n\x0b\f\r]*([0-9]+)[ \t\n\x0b\f\r]*$"
 
-# Page positions that one task makes at a time.
-BLOCK_ROWS = 10_000
+# Ranked rows that are joined to a request as one.
+BLOCK_ROWS = PAGE_STEP
+
+# Copies of the unfiltered ranking, and with them tasks that answer requests without a filter.
+SPREAD = 32
+
+# Longest page for which each task keeps its own first rows.
+DEPTH_PER_TASK = 10_000
 
 STATE_DDL = (
     "request_id bigint, session_id bigint, status string, page_limit int, "
@@ -192,17 +198,22 @@ def replay_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFra
 
 
 def ranked_pages(predictions: DataFrame, models: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Rows numbered in page order: over the whole table and within each model.
+    """The first `depth` rows in page order, numbered: over the whole table and within each model.
 
-    Only as many ranks as the longest page can need are kept.  Rows are
-    numbered by a global sort (see ``ranking``), so neither a long page nor a
-    model with a large share of the rows gathers in one task.  Labels are made
-    here, once per ranked row.
+    Up to `DEPTH_PER_TASK`, every task keeps that many rows (of each model) and
+    only these are shuffled.  Longer pages are numbered by a global sort (see
+    ``ranking``), so no page gathers in one task.  Labels are made here, once
+    per ranked row.
     """
-    columns = ["vin", "make", "model", "difference"]
-    top_all = ordered_positions(predictions.select(*columns), page_order()).where(F.col("idx") <= depth)
-    wanted = predictions.select(*columns).join(models, on="model", how="left_semi")
-    top_model = ordered_positions(wanted, page_order(), group="model").where(F.col("idx") <= depth)
+    rows = predictions.select("vin", "make", "model", "difference")
+    wanted = rows.join(models, on="model", how="left_semi")
+    if depth <= DEPTH_PER_TASK:
+        top_all = first_rows(rows, page_order(), depth)
+        within = Window.partitionBy("model").orderBy(*page_order())
+        top_model = wanted.withColumn("idx", F.row_number().over(within)).where(F.col("idx") <= depth)
+    else:
+        top_all = ordered_positions(rows, page_order()).where(F.col("idx") <= depth)
+        top_model = ordered_positions(wanted, page_order(), group="model").where(F.col("idx") <= depth)
     label = percent_label("difference").alias("accuracy_text")
     return top_all.select("*", label), top_model.select("*", label)
 
@@ -223,47 +234,42 @@ def page_depth_bound(requests: DataFrame, start_limit: int = PAGE_LIMIT, step: i
     return int(bound or 0)
 
 
-def page_positions(states: DataFrame) -> DataFrame:
-    """One row per request and page position 1..n_rows.
+def page_blocks(states: DataFrame) -> DataFrame:
+    """One row per request and block of `BLOCK_ROWS` page positions, with the key of the ranked rows that it shows.
 
-    Positions are first cut into blocks, the blocks are spread over tasks, and
-    each is expanded there, so one very long page is not made by a single task.
+    Most requests have no filter and show the same first blocks; these have
+    `SPREAD` keys, so their requests are spread over as many tasks.
     """
-    blocks = states.select(
-        "request_id", "term_filter", "n_rows", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_rows") - 1) / BLOCK_ROWS))).alias("block")
-    ).repartition("request_id", "block")
-    first = F.col("block") * BLOCK_ROWS + 1
-    last = F.least((F.col("block") + 1) * BLOCK_ROWS, "n_rows")
-    return blocks.select("request_id", "term_filter", F.explode(F.sequence(first, last)).alias("idx"))
+    blocks = F.sequence(F.lit(0), F.floor((F.col("n_rows") - 1) / BLOCK_ROWS))
+    spread = F.when(F.col("term_filter").isNull(), F.pmod("request_id", F.lit(SPREAD))).otherwise(0).cast("int")
+    return states.select("request_id", F.col("term_filter").alias("page_filter"), "n_rows", spread.alias("spread"), F.explode(blocks).alias("block"))
 
 
 def answer_page_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every row each logged request's page shows, numbered from 1.
 
-    The output has exactly one row per request and page position: each
-    request is expanded to its positions 1..n_rows and matched to the
-    ranked rows on (filter, position) with equi-joins.
+    Ranked rows are packed into blocks of a page step.  Requests are matched to
+    whole blocks, and rows are unpacked after the join.
     """
     states = replay_page_requests(requests, predictions).where(F.col("n_rows") > 0)
     states = states.select("request_id", "term_filter", "n_rows")
     # Every filter is some submitted search text, so these cover all filters
     # without running the replay a second time.
     models = request_effects(requests).where(F.col("set_term").isNotNull()).select(F.col("set_term").alias("model")).distinct()
-    depth = page_depth_bound(requests)
-    top_all, top_model = ranked_pages(predictions, models, depth)
-    positions = page_positions(states)
-    # One ranked set keyed by (filter, position); the unfiltered ranking has
-    # a null filter and is matched with null-safe equality, in one join.
-    ranked = top_all.withColumn("page_filter", F.lit(None).cast("string")).unionByName(
-        top_model.withColumn("page_filter", F.col("model"))
-    ).withColumnRenamed("idx", "page_idx")
-    answered = positions.join(
-        ranked,
-        F.col("term_filter").eqNullSafe(F.col("page_filter")) & (F.col("idx") == F.col("page_idx")),
-    )
-    return answered.select(
-        "request_id", F.col("idx").cast("int").alias("idx"), "vin", "make", "model", "difference", "accuracy_text"
-    )
+    top_all, top_model = ranked_pages(predictions, models, page_depth_bound(requests))
+    every = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    row = F.struct(F.col("idx").cast("int").alias("idx"), "vin", "make", "model", "difference", "accuracy_text")
+    block = F.floor((F.col("idx") - 1) / BLOCK_ROWS).alias("block")
+
+    def packed(ranked: DataFrame, page_filter: Column) -> DataFrame:
+        return ranked.groupBy(page_filter.alias("page_filter"), block).agg(F.collect_list(row).alias("rows"))
+
+    unfiltered = packed(top_all, F.lit(None).cast("string")).withColumn("spread", every)
+    ranked = unfiltered.unionByName(packed(top_model, F.col("model")).withColumn("spread", F.lit(0))).alias("r")
+    asked = page_blocks(states).alias("a")
+    same = F.col("a.page_filter").eqNullSafe(F.col("r.page_filter")) & (F.col("a.block") == F.col("r.block")) & (F.col("a.spread") == F.col("r.spread"))
+    shown = asked.join(ranked, same).select("request_id", "n_rows", F.explode("rows").alias("row"))
+    return shown.where(F.col("row.idx") <= F.col("n_rows")).select("request_id", "row.*")
 
 
 def search_term_match_counts(requests: DataFrame, predictions: DataFrame) -> DataFrame:
