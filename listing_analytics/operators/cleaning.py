@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.numbers import parse_double
@@ -46,13 +46,12 @@ def cast_measures(
     return df.select(*keep, *[parse_double(m).alias(m) for m in measures])
 
 
-def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with a null, or a NaN measure, in any of `columns`.
+def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether a row has a value, and no NaN, in all of `columns`; infinity is a value.
 
-    Infinity is kept.  Repeated rows are kept.  For a floating-point column
-    the test is ``NOT isnan(coalesce(x, NaN))``: one reference to `x`, so
-    when Catalyst pushes the filter below the projection that parses `x`,
-    the parse is repeated once rather than twice.
+    For a floating-point column the test is ``NOT isnan(coalesce(x, NaN))``:
+    one reference to `x`, so when Catalyst pushes a filter below the
+    projection that parses `x`, the parse is repeated once rather than twice.
     """
     types = dict(df.dtypes)
     keep = F.lit(True)
@@ -61,7 +60,12 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             keep = keep & ~F.isnan(F.coalesce(F.col(c), F.lit(float("nan"))))
         else:
             keep = keep & F.col(c).isNotNull()
-    return df.where(keep)
+    return keep
+
+
+def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows with a null, or a NaN measure, in any of `columns`; repeated rows are kept."""
+    return df.where(is_complete(df, columns))
 
 
 def derive_age(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:

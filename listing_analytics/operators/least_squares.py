@@ -72,6 +72,12 @@ class LinearModel:
         return spark.createDataFrame([(i, name, float(value)) for i, (name, value) in enumerate(named)], TERMS_DDL)
 
 
+def root_mean_squared_error(found: Moments, coefficients: Sequence[float], intercept: float) -> float:
+    """The error of a linear model over the rows that `found` sums up, which need not be those of its fit."""
+    w = np.append(-np.asarray(coefficients), 1.0)  # the error is linear in the features and the label
+    return float(np.sqrt(max(w @ found.covariances @ w, 0.0) + (w @ found.means - intercept) ** 2))
+
+
 def least_squares_slopes(covariances: np.ndarray) -> np.ndarray:
     """Coefficients that minimise the squared error, without a penalty; the smallest ones if several do."""
     spread = np.sqrt(np.diag(covariances)[:-1])
@@ -102,9 +108,8 @@ def fit_elastic_net(found: Moments, features: Sequence[str], reg_param: float =
             if np.abs(w - before).max() <= 1e-12 * spread[-1]:
                 break
         weights[used] = w / spread[used]
-    error = found.covariances[-1, -1] - 2 * weights @ found.covariances[:-1, -1] + weights @ found.covariances[:-1, :-1] @ weights
     intercept = float(found.means[-1] - weights @ found.means[:-1])
-    return LinearModel(tuple(features), tuple(map(float, weights)), intercept, float(np.sqrt(max(error, 0.0))))
+    return LinearModel(tuple(features), tuple(map(float, weights)), intercept, root_mean_squared_error(found, weights, intercept))
 
 
 def is_outlier(model: LinearModel, limit: float, label: str = LABEL) -> Column:

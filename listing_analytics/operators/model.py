@@ -79,28 +79,27 @@ def model_terms(spark: SparkSession, model, features: Sequence[str]) -> DataFram
     return spark.createDataFrame(rows, TERMS_DDL)
 
 
-def stored_terms(terms: DataFrame, model_id: int) -> tuple[list[tuple[int, str, float]], float]:
-    """Coefficients and intercept of one stored model.
+def stored_terms(terms: DataFrame, model_id: int, features: Sequence[str]) -> tuple[list[float], float]:
+    """Coefficients, in the order of `features`, and intercept of one stored model.
 
-    A model has a handful of terms, so they are fetched to the driver and
-    baked into the scoring expression; the size is checked first.
+    They are fetched to the driver and baked into the scoring expression.  No
+    more rows are fetched than tell whether the model has just these features.
     """
     rows = (
         terms.where(F.col("model_id") == model_id)
         .select("position", "term", "value")
         .dropDuplicates(["position", "term"])
-        .limit(1001)
+        .orderBy(F.col("position").asc_nulls_first())
+        .limit(len(features) + 2)
         .collect()
     )
-    if len(rows) > 1000:
-        raise ValueError(f"model {model_id} has too many terms to score by expression")
+    found = [(r["position"], r["term"]) for r in rows if r["position"] is not None]
     intercepts = [r["value"] for r in rows if r["position"] is None]
     if len(intercepts) != 1:
         raise ValueError(f"model {model_id} needs exactly one intercept, found {len(intercepts)}")
-    coefficients = sorted((r["position"], r["term"], r["value"]) for r in rows if r["position"] is not None)
-    if [p for p, _, _ in coefficients] != list(range(len(coefficients))):
-        raise ValueError(f"model {model_id} positions are not 0..n-1")
-    return coefficients, intercepts[0]
+    if found != list(enumerate(features)):
+        raise ValueError(f"model {model_id} has terms {found}, not the features {list(features)}")
+    return [r["value"] for r in rows if r["position"] is not None], intercepts[0]
 
 
 def linear_prediction(features: Sequence[str], coefficients: Sequence[float], intercept: float):
@@ -120,11 +119,7 @@ def score_with_terms(df: DataFrame, terms: DataFrame, model_id: int, features: S
     The coefficients become literals, so scoring is one generated
     expression with no join and no vector column.
     """
-    coefficients, intercept = stored_terms(terms, model_id)
-    names = [t for _, t, _ in coefficients]
-    if names != list(features):
-        raise ValueError(f"model {model_id} has terms {names}, not the features {list(features)}")
-    return df.withColumn(output, linear_prediction(features, [v for _, _, v in coefficients], intercept))
+    return df.withColumn(output, linear_prediction(features, *stored_terms(terms, model_id, features)))
 
 
 def score_with_model(df: DataFrame, model, features: Sequence[str], output: str = "prediction") -> DataFrame:

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.functions.numbers import is_finite
 from listing_analytics.operators import cleaning, features, model, reports
-from listing_analytics.operators.least_squares import Moments, fit_elastic_net, fit_without_outliers, is_outlier, least_squares_slopes, moments
+from listing_analytics.operators.least_squares import (
+    Moments,
+    fit_elastic_net,
+    fit_without_outliers,
+    is_outlier,
+    least_squares_slopes,
+    moments,
+    root_mean_squared_error,
+)
 from listing_analytics.operators.medians import exact_medians
 from listing_analytics.plans import pricing
-from listing_analytics.schema import FEATURE_SETS, MEASURES, RAW_FEATURES, SCALED_FEATURES
+from listing_analytics.schema import FEATURE_SETS, IDENTIFIERS, MEASURES, RAW_FEATURES, SCALED_FEATURES
 from listing_analytics.sources.files import file_number
 from listing_analytics.workspace import run_folder
 
@@ -22,6 +32,10 @@ log = logging.getLogger(__name__)
 LEAST_TRAINING_ROWS = 1000
 OUTLIER_LIMIT = 3.0
 
+#: Penalties to try, and the parts of the training rows that are predicted in turn.
+REG_PARAMS, ELASTIC_NET_PARAMS = (0.3, 30.0, 300.0), (0.0, 0.8, 1.0)
+FOLDS = 5
+
 
 def finite_rows(rows: DataFrame) -> DataFrame:
     """Rows whose measures are all finite."""
@@ -134,3 +148,65 @@ def compare_price_models(spark: SparkSession, listings: DataFrame, terms: DataFr
         sums = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse"), F.avg(F.abs("off")).alias("mean_abs_error"))
         sums.join(exact_medians(rows, keys, ["median_accuracy"]), keys).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def tune_price_model(spark: SparkSession, listings: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
+    """Cross-validated error of the scaled price model for each pair of penalties in `REG_PARAMS` and `ELASTIC_NET_PARAMS`.
+
+    Training listings with an implausible price are left out.  One aggregate
+    gives the statistics of each fold; fits on the other folds and their errors
+    on the fold follow from these alone.  The run folder keeps the best pair's
+    model, fitted on all folds, as ``model_terms`` and its errors as
+    ``evaluation``.
+    """
+    run = run_folder(spark, "tuned_price_model")
+    with pricing.parsed_once(pricing.clean_raw(listings).select("vin", "make_name", "model_name", *MEASURES)) as raw:
+        usable = features.with_hash_split(finite_rows(raw)).where(F.col("split") == "train")
+        _, removed = fit_without_outliers(usable, RAW_FEATURES, limit)
+        complete = cleaning.derive_age(cleaning.drop_incomplete(raw, IDENTIFIERS))
+        rows = features.with_hash_split(finite_rows(pricing.clean_and_scale(None, clean=complete)))
+        plausible = rows.where((F.col("split") == "test") | removed.isNull())
+        fold = F.when(F.col("split") == "train", F.col("bucket") % FOLDS)
+        found = {r["fold"]: Moments.of(r["m"]) for r in plausible.groupBy(fold.alias("fold")).agg(moments(SCALED_FEATURES).alias("m")).collect()}
+    held_out = found.pop(None, None)
+    if not found:
+        raise ValueError("no training rows: every listing was incomplete or held out")
+    n, errors = sum(part.n for part in found.values()), {}
+    for pair in product(REG_PARAMS, ELASTIC_NET_PARAMS):
+        squares = 0.0
+        for number, part in found.items():
+            others = [other for k, other in found.items() if k != number] or [part]
+            fitted = fit_elastic_net(reduce(Moments.__add__, others), SCALED_FEATURES, *pair)
+            squares += part.n * root_mean_squared_error(part, fitted.coefficients, fitted.intercept) ** 2
+        errors[pair] = (squares / n) ** 0.5
+    best = min(errors, key=errors.get)
+    final = fit_elastic_net(reduce(Moments.__add__, found.values()), SCALED_FEATURES, *best)
+    test_error = root_mean_squared_error(held_out, final.coefficients, final.intercept) if held_out else None
+    log.info("best penalties %s: held-out error %s", best, test_error)
+    final.terms(spark).write.parquet(f"{run}/model_terms")
+    spark.createDataFrame([(*best, final.rmse, test_error)], "reg_param double, elastic_net_param double, rmse double, held_out_rmse double").write.parquet(f"{run}/evaluation")
+    return spark.createDataFrame([(*pair, n, error) for pair, error in errors.items()], "reg_param double, elastic_net_param double, n long, rmse double")
+
+
+def price_incomplete_listings(listings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Predicted prices of the listings that lack a value, each gap filled with the median of similar cars.
+
+    Similar are clean listings of the same make and model, else of the same
+    make, else all.  The row's own price has no part in it.
+    """
+    typed = cleaning.cast_measures(listings)
+    complete = cleaning.is_complete(typed, cleaning.RULES["eleven"])
+    clean = typed.where(complete)
+    filled = typed.where(~complete)
+    levels = (["make_name", "model_name"], ["make_name"], [])
+    for keys in levels:  # a row for each make and model at most
+        medians = exact_medians(clean, keys, RAW_FEATURES)
+        medians = medians.select(*[F.col(k).alias(f"__{k}") for k in keys], *[F.col(c).alias(f"__{len(keys)}_{c}") for c in RAW_FEATURES])
+        same = reduce(Column.__and__, [F.col(k) == F.col(f"__{k}") for k in keys], F.lit(True))
+        filled = filled.join(F.broadcast(medians), same, "left").drop(*[f"__{k}" for k in keys])
+    own = {c: F.when(is_finite(c), F.col(c)) for c in RAW_FEATURES}
+    n_filled = reduce(Column.__add__, [F.when(value.isNull(), 1).otherwise(0) for value in own.values()])
+    values = [F.coalesce(value, *[F.col(f"__{len(keys)}_{c}") for keys in levels]).alias(c) for c, value in own.items()]
+    whole = cleaning.derive_age(filled.select("listing_id", "vin", n_filled.alias("n_filled"), *values))
+    scaled = features.minmax_scale(whole, ranges=features.scaling_ranges(clean))
+    return model.score_with_terms(scaled, terms, pricing.SCALED_MODEL_ID, SCALED_FEATURES).select("listing_id", "vin", "n_filled", "prediction")

@@ -119,7 +119,8 @@ def publish_rows(
     """
     checked = f"{run}/checked"
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
-    staged = conformed.withColumn("outcome", outcome)
+    kept = dict.fromkeys(["vin", "make_name", "model_name", "prediction", "price", "difference", "predictors", "age", *order])
+    staged = conformed.select(*kept, "reject_reason", outcome.alias("outcome"))
     staged.write.partitionBy("outcome").parquet(checked)
     # The schema is given so a batch with no rows reads back as empty.
     accepted = spark.read.schema(staged.schema).parquet(checked).where(F.col("outcome") == "accepted").drop("outcome")

@@ -23,6 +23,7 @@ from listing_analytics.plans import market, model_studies, pricing
 from listing_analytics.schema import (
     ELEVEN_COLUMNS,
     FEATURE_SETS,
+    IDENTIFIERS,
     PREDICTIONS_DDL,
     RAW_FEATURES,
     SCALED_FEATURES,
@@ -165,15 +166,14 @@ def fit_scaled_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_converged_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of both feature sets, fitted until the optimiser converges."""
-    listings = _listings(spark, folder)
-    frames = []
-    for name in ("scaled", "raw"):
-        rule = "eleven" if name == "scaled" else "eight"
-        with pricing.parsed_once(cleaning.clean_listings(listings, rule)) as clean:
-            rows = pricing.clean_and_scale(None, clean=clean) if name == "scaled" else clean
+    with pricing.parsed_once(pricing.clean_raw(_listings(spark, folder))) as raw:
+        # The scaled model's rows are those of the raw one that also have all identifiers.
+        complete = cleaning.derive_age(cleaning.drop_incomplete(raw, IDENTIFIERS))
+        frames = []
+        for name, rows in (("scaled", pricing.clean_and_scale(None, clean=complete)), ("raw", raw)):
             train, _ = pricing.split_rows(rows)
             fitted = model.fit_converged_price_model(train, FEATURE_SETS[name])
-        frames.append(model.model_terms(spark, fitted, FEATURE_SETS[name]).select(F.lit(name).alias("feature_set"), "*"))
+            frames.append(model.model_terms(spark, fitted, FEATURE_SETS[name]).select(F.lit(name).alias("feature_set"), "*"))
     return frames[0].unionByName(frames[1])
 
 
@@ -295,6 +295,16 @@ def compare_price_models(spark: SparkSession, folder: str) -> DataFrame:
     return model_studies.compare_price_models(spark, _listings(spark, folder), _terms(spark, folder))
 
 
+def tune_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of the scaled price model for nine pairs of penalties."""
+    return model_studies.tune_price_model(spark, _listings(spark, folder))
+
+
+def price_incomplete_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted prices of listings that lack a value, filled in from similar cars."""
+    return model_studies.price_incomplete_listings(_listings(spark, folder), _terms(spark, folder))
+
+
 # Publishing ----------------------------------------------------------
 
 

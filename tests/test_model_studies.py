@@ -9,17 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_analytics.operators import least_squares as ls
-from listing_analytics.operators import medians, model
+from listing_analytics.operators import features, medians, model
+from listing_analytics.operators.cleaning import clean_listings
 from listing_analytics.operators.features import with_hash_split
 from listing_analytics.plans import model_studies, pricing, queries
-from listing_analytics.schema import RAW_FEATURES
+from listing_analytics.schema import RAW_FEATURES, SCALED_FEATURES
 
 
 @pytest.fixture(scope="module")
 def clean(spark, sf001):
     """Finite rows complete on eleven columns, with their split and arrival file."""
-    from listing_analytics.operators.cleaning import clean_listings
-
     rows = clean_listings(spark.read.parquet(f"{sf001}/listings.parquet"), "eleven", extra=("source_file",))
     return with_hash_split(model_studies.finite_rows(rows)).toPandas()
 
@@ -146,3 +145,18 @@ def test_model_comparison_equals_numpy(spark, sf001, clean):
         assert row["n"] == len(test)
         assert [row["rmse"], row["mean_abs_error"], row["median_accuracy"]] == pytest.approx([np.sqrt(np.mean(off**2)), np.mean(np.abs(off)), np.median(accuracy)], rel=near)
     assert set(got.index) == {(f, o) for f in ("raw", "scaled") for o in ("stored", "fitted")}
+
+
+def test_cross_validation_equals_numpy(spark, sf001, clean):
+    got = {(r.reg_param, r.elastic_net_param): (r.n, r.rmse) for r in queries.tune_price_model(spark, sf001).collect()}
+    assert len(got) == 9
+    gone = {r.listing_id for r in queries.refit_without_implausible_prices(spark, sf001).collect()}
+    rows = clean[(clean["split"] == "train") & ~clean["listing_id"].isin(gone)].copy()
+    for name, (low, high) in features.scaling_ranges(clean_listings(spark.read.parquet(f"{sf001}/listings.parquet"), "eleven")).items():
+        rows[f"{name}_Scaled"] = ((rows[name] - low) / (high - low)).round(3)
+    x, y, fold = rows[SCALED_FEATURES].to_numpy(), rows["price"].to_numpy(), rows["bucket"].to_numpy() % 5
+    squares = 0.0
+    for number in range(5):
+        w, b = _elastic_net(x[fold != number], y[fold != number])
+        squares += ((x[fold == number] @ w + b - y[fold == number]) ** 2).sum()
+    assert got[0.3, 0.8] == (len(rows), pytest.approx((squares / len(rows)) ** 0.5, rel=1e-3))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.operators import browse, bucketed, features, tables
 from listing_analytics.operators.cleaning import clean_listings
-from listing_analytics.plans import market, pricing, queries
+from listing_analytics.plans import loading, market, pricing, queries
 from listing_analytics.sources import files, malformed
 from listing_analytics.streaming.ranges import keep_scaling_ranges
 from listing_analytics.workspace import unique_name
@@ -110,3 +110,19 @@ def test_ranges_follow_the_files(spark, sf0001, tmp_path):
     assert got.count() == 4 * len(parts)
     last = {r.column_name: (r.min_value, r.max_value) for r in got.where(F.col("file_no") == int(parts[-1][5:])).collect()}
     assert last == features.scaling_ranges(clean_listings(listings, "eleven"))
+
+
+def test_scoring_resumes_after_a_stop_between_the_two_tables(spark, sf0001, tmp_path, monkeypatch):
+    listings, terms = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("listings", "model_terms"))
+    exports = [listings.where("source_file < 'part-00020'"), listings.where("source_file >= 'part-00020'")]
+    folder, name = str(tmp_path / "standing"), unique_name("standing")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pricing, "raw_scored_test_rows", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            loading.load_and_score_export(spark, exports[0], terms, folder, name)
+    assert spark.table(name).count() > 0
+    for export in (*exports, exports[1]):
+        scored = loading.load_and_score_export(spark, export, terms, folder, name)
+    whole = pricing.raw_scored_test_rows(spark.table(name), terms)
+    assert sorted(r.predictions for r in scored.collect()) == sorted(r.prediction for r in whole.collect())
+    assert {r.run for r in scored.select("run").distinct().collect()} == {1, 3}  # run 2 loaded the first export again
