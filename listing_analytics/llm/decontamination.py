@@ -70,11 +70,11 @@ def _spans(places: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """(row keys, word hashes) of as many rows as make a shard."""
+    """(ids and text hashes, word hashes) of as many rows as make a shard."""
     known, keys, held, size = words.WordHashes(), [], [], 0
     for batch in batches:
-        for key, text in zip(batch["id"], batch["text"], strict=True):
-            keys.append(key)
+        for key, version, text in zip(batch["id"], batch["text_hash"], batch["text"], strict=True):
+            keys.append((key, version))
             held.append(known.of(text, words.ALPHANUMERIC))
             size += len(held[-1])
             if size >= SHARD_WORDS:
@@ -93,19 +93,19 @@ def benchmark_hits(
     item_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """For each document: `id_column`, n_words, spans and items.
+    """For each row of `documents`: `id_column`, text_hash (xxhash64 of the text), n_words, spans and items.
 
     A window is ten consecutive words of a benchmark item, or all words of a
     shorter one.  `spans` are the merged [start, end) ranges of words inside
     an occurrence of a window, words counted from 0; `items` are the ids, as
     sorted text, of the items with an occurring window.  Null and empty texts
     have no words, so nothing is found in them; an item without an id still
-    marks words, but isn't named.  Documents that repeat an id stay separate
-    rows unless the benchmark needs more than one block, which joins them.
+    marks words, but isn't named.  Rows that repeat an id stay separate, with
+    equal or with different texts.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+    schema = f"id {kind}, text_hash long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
     def search(block: Windows) -> DataFrame:
         shared = spark.sparkContext.broadcast(block)
@@ -123,17 +123,24 @@ def benchmark_hits(
                     d = document[part[0]]
                     spans[d] = _spans(place[part] - index.starts[d], windows.lengths[phrase[part]])
                     items[d] = sorted({i for p in np.unique(phrase[part]) for i in windows.items[p]})
-                yield pd.DataFrame({"id": keys, "n_words": [len(t) for t in texts], "spans": spans, "items": items})
+                ids, versions = zip(*keys, strict=True)
+                yield pd.DataFrame({"id": ids, "text_hash": versions, "n_words": [len(t) for t in texts], "spans": spans, "items": items})
 
         return rows.mapInPandas(searched, schema)
 
     found = [search(block) for block in _blocks(benchmark, item_column, item_text_column)]
     if len(found) == 1:
         return found[0].withColumnRenamed("id", id_column)
-    every = reduce(DataFrame.union, found).groupBy("id").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
+    # Every row comes back once from each block; equal rows are merged here and told apart again below.
+    every = reduce(DataFrame.union, found).groupBy("id", "text_hash").agg(
+        (F.count("*") / len(found)).cast("int").alias("copies"),
+        F.max("n_words").alias("n_words"),
+        F.flatten(F.collect_set("spans")).alias("spans"),
+        F.flatten(F.collect_set("items")).alias("items"),
     )
-    return every.select(F.col("id").alias(id_column), "n_words", merged_spans("spans").alias("spans"), F.array_sort(F.array_distinct("items")).alias("items"))
+    merged = every.select("id", "text_hash", "n_words", merged_spans("spans").alias("spans"), F.array_sort(F.array_distinct("items")).alias("items"), "copies")
+    apart = merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
+    return apart.withColumnRenamed("id", id_column)
 
 
 @F.pandas_udf(_SPANS)
@@ -151,7 +158,11 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def without_spans(documents: DataFrame, hits: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """`documents` with the words of their hits' spans cut out, along with the punctuation between them."""
+    """`documents` with the words of their hits' spans cut out, along with the punctuation between them.
+
+    `hits` are those of the same documents.  They belong to an id and a text, so
+    rows may repeat an id or have none.
+    """
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -165,6 +176,8 @@ def without_spans(documents: DataFrame, hits: DataFrame, id_column: str = "doc_i
 
         return pd.Series([t if s is None or not len(s) else rest(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    marked = hits.where(F.size("spans") > 0).select(F.col(id_column).alias("__id"), F.col("spans").alias("__spans"))
-    joined = documents.join(marked, F.col(id_column) == F.col("__id"), "left")
+    marked = hits.where(F.size("spans") > 0).dropDuplicates([id_column, "text_hash"])
+    marked = marked.select(F.col(id_column).alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(text_column) == F.col("__hash"))
+    joined = documents.join(marked, same, "left")
     return joined.withColumn(text_column, F.when(F.col("__spans").isNull(), F.col(text_column)).otherwise(cut(text_column, "__spans"))).select(documents.columns)

@@ -88,6 +88,18 @@ def test_benchmark_passages_are_found_and_cut(spark, monkeypatch, block):
     assert cut == {1: "before, ! after", 2: "a  here", 3: item[:20], 4: None, 5: "", 6: ""}
 
 
+@pytest.mark.parametrize("block", [5, 1_000_000])
+def test_benchmark_passages_in_rows_that_repeat_an_id(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+    benchmark = spark.createDataFrame([(1, "secret answer"), (2, "a longer question to ask")], "item_id long, text string")
+    texts = [(1, "x secret answer"), (1, "x secret answer"), (1, "x secret answer"), (1, "clean"), (1, "secret answer y secret answer"), (None, "z secret answer"), (None, None)]
+    rows = spark.createDataFrame(texts, TEXT)
+    hits = decontamination.benchmark_hits(spark, rows, benchmark)
+    assert sorted(len(r.spans) for r in hits.collect()) == [0, 0, 1, 1, 1, 1, 2]
+    cut = decontamination.without_spans(rows, hits).collect()
+    assert sorted(cut, key=str) == sorted([(1, "x "), (1, "x "), (1, "x "), (1, "clean"), (1, " y "), (None, "z "), (None, None)], key=str)
+
+
 def test_shards_are_even_and_an_edited_map_moves_few_slots(spark, tmp_path):
     sizes = {slot: 50 + slot % 97 for slot in range(0, sharding.SLOTS, 3)}
     first = sharding.new_map(sizes, 4)
