@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -159,20 +162,48 @@ def _labelled(count: int) -> list[tuple[int, str, int]]:
     return rows
 
 
-def test_toxicity_on_held_out_texts(spark):
+@pytest.mark.parametrize("most_sent", [4_000_000, 0])
+def test_toxicity_on_held_out_texts(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(toxicity, "MOST_SENT", most_sent)
     rows = _labelled(600)
     model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows[:400] + [(None, None, 0), (None, "x", None)], TEXT + ", label int"))
-    tested = spark.createDataFrame([(i, t) for i, t, _ in rows[400:]] + [(-1, None), (-2, "")], TEXT)
-    scores = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(spark, tested, model).collect()}
+    tested = spark.createDataFrame([(i, t) for i, t, _ in rows[400:]] + [(-1, None), (-2, ""), (-3, "Blockhead"), (-3, "Blockhead")], TEXT)
+    scored = toxicity.with_toxicity(spark, tested, model).collect()
+    scores = {r.doc_id: r.toxicity for r in scored}
     right = sum((scores[i] >= 0.3) == bool(label) for i, _, label in rows[400:])
-    assert right >= 190 and 0 <= scores[-1] == scores[-2] < 0.3
-
-
-def test_toxicity_counts_every_labelled_text(spark):
-    rows = _labelled(100)
+    assert right >= 190 and 0 <= scores[-1] == scores[-2] < 0.3 < scores[-3] and len(scored) == 204
+
+
+def _plain_evidence(labelled: list[tuple[int, str, int]], text: str, discount: int) -> list[float]:
+    """The same models, one word at a time."""
+    pairs = [Counter(), Counter()]
+    for _, said, label in labelled:
+        pairs[label].update(pairwise(["", *said.split()]))
+    shared = Counter(word for _, word in pairs[0].keys() | pairs[1].keys())
+    found = []
+    for before, word in pairwise(["", *text.split()]):
+        likely = []
+        for counts in pairs:
+            follows = Counter(w for _, w in counts)
+            usual = (shared[word] + 1) / (sum(shared.values()) + len(shared) + 1)
+            continued = (max(follows[word] - 1, 0) + len(follows) * usual) / len(counts)
+            after = {w: n for (b, w), n in counts.items() if b == before}
+            total = sum(after.values())
+            taken = sum(min(n, discount) for n in after.values()) / total if total else 1
+            likely.append((max(after.get(word, 0) - discount, 0) / total if total else 0) + taken * continued)
+        found.append(math.log(likely[1] / likely[0]))
+    return [sum(found) / len(found)] + [math.sqrt(sum(max(e - least, 0) for e in found) / len(found)) for least in toxicity.STRONG]
+
+
+def test_toxicity_evidence_equals_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PAIR_DISCOUNT", 2)
+    rows = _labelled(60)
     model = toxicity.fit_toxicity(spark, spark.createDataFrame(rows, TEXT + ", label int"))
-    n_words = [sum(len(text.split()) for _, text, label in rows if label == kind) for kind in (0, 1)]
-    assert model.single.sum(axis=1).tolist() == model.pairs.sum(axis=1).tolist() == n_words
+    texts = ["w1 w1 w2 nitwit never w1", "nitwit", "never", rows[0][1], rows[1][1]]
+    tested = spark.createDataFrame(list(enumerate(texts)), TEXT)
+    for shared in (toxicity._sent(spark, model), None):
+        for row in toxicity._with_evidence(tested, "text", model, shared).collect():
+            assert row["__evidence"] == pytest.approx(_plain_evidence(rows, row.text, 2))
 
 
 @pytest.mark.parametrize("most_sent", [10_000_000, 2])
