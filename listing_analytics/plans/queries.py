@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions.numbers import round_half_even_exact
 from listing_analytics.functions.text import features_text
-from listing_analytics.operators import browse, bucketed, cleaning, features, lines, model, publish, reports, requests, tables
+from listing_analytics.operators import browse, bucketed, cleaning, features, lines, model, publish, reports, requests, suggestions, tables
 from listing_analytics.plans import market, model_studies, pricing
 from listing_analytics.schema import (
     ELEVEN_COLUMNS,
@@ -568,3 +568,16 @@ def make_year_price_report(spark: SparkSession, folder: str) -> DataFrame:
 def find_underpriced_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Cars now offered below their predicted price, by what a buyer saves within each make."""
     return market.underpriced_offers(_listings(spark, folder), _terms(spark, folder))
+
+
+def price_against_similar_cars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every car now on offer against the median price of the ten most similar ones."""
+    return market.similar_car_prices(_listings(spark, folder))
+
+
+def suggest_models_for_failed_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every search text that matches no published model, the model that was probably meant."""
+    failed = search_term_match_counts(spark, folder).where("matches = 0").select("model_search", "requests")
+    models, _ = requests.model_counts(_stored(spark, folder))
+    meant = suggestions.nearest_names(failed.select(F.col("model_search").alias("text")), models.select(F.col("model").alias("name"), F.col("matches").alias("weight")))
+    return failed.join(meant.withColumnRenamed("text", "model_search"), "model_search", "left")
