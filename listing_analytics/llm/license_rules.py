@@ -3,15 +3,14 @@
 Each line of `LICENSES` names a license: its label, a keyword that every
 mention holds, the names it goes by, and its versions.  `rules()` turns each
 name and version into signatures, from an explicit tag down to a bare name.
+`SENTENCES` has what only the license texts and their notices say, for texts
+that never name their license.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-#: Every signature holds one of these, so a text without any needs no further look.
-GATE = "(?i)licen[sc]|spdx"
-
 LICENSES = """
 0bsd | bsd | (?:zero clause bsd|0bsd|bsd 0 clause|bsd zero clause) |
 afl | academic | academic free | 1.1 1.2 2.0 2.1 3.0
@@ -79,6 +78,31 @@ zlib | zlib | zlib(?: libpng)? |
 zpl | zope | zope public | 1.1 2.0 2.1
 """
 
+#: Label, keyword and characteristic words of license texts and notices.
+SENTENCES = """
+mit | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+mit | portions | the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software
+isc | hereby | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+bsd | redistributions | redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+bsd | redistributions | redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+bsd-3-clause | endorse | neither the name of (?:[^ ]+ ){1,20}may be used to endorse or promote products derived from this software
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+apache-2.0 | compliance | you may not use this file except in compliance with the license
+apache-2.0 | irrevocable | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|patent|except)
+gpl | redistribute | is free software you can redistribute it and or modify it under the terms of the gnu general public license
+lgpl | redistribute | is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
+agpl | redistribute | is free software you can redistribute it and or modify it under the terms of the gnu affero general public license
+gpl | verbatim | everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed
+mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license
+zlib | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+boost-1.0 | executable | solely in the form of machine executable object code generated by a source language processor
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | fuck | you just do what the fuck you want to
+cc0-1.0 | waives | affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders
+ofl | typefaces | the font software may be sold as part of a larger software package but no copy of one or more of the font software typefaces may be sold by itself
+"""
+
 #: Phrases that always count, whatever longer notice they stand in.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -109,5 +133,14 @@ def rules() -> list[Rule]:
             found.append(Rule(keyword, exact, 2, False, f"{name} licen[sc]e (?:version |v )?v?{number}(?: or later)?"))
         found.append(Rule(keyword, label, 1, False, f"(?:spdx license identifier|licen[sc]ed under(?: the| a)?(?: terms of the)?) {name}(?: licen[sc]e)?"))
         found.append(Rule(keyword, label, 3, False, name if "unlicense" in name else f"{name} licen[sc]e"))
+    for line in SENTENCES.strip().splitlines():
+        label, keyword, sentence = line.split(" | ")
+        found.append(Rule(keyword, label, 1, False, sentence))
     return sorted(found, key=lambda rule: rule.tier)
 
+
+def gate() -> str:
+    """Every signature holds a match of this, so a text without any needs no further look."""
+    keywords = sorted({line.split(" | ")[1] for line in SENTENCES.strip().splitlines()})
+    return f"(?i)licen[sc]|spdx|{'|'.join(keywords)}"
+

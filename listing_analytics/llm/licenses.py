@@ -1,6 +1,6 @@
 """License notices in texts, found by ordered signature rules.
 
-A text that holds no license word is passed over, and of the others only the
+A text that holds no word of a signature's gate is passed over, and of the others only the
 signatures whose keyword it holds are tried.  Where detections overlap, one
 that lies inside a detection of higher priority is suppressed.  All steps are
 column expressions; places are counted in words.
@@ -13,7 +13,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.license_rules import CONFIDENCE, GATE, Rule, rules
+from listing_analytics.llm.license_rules import CONFIDENCE, Rule, gate, rules
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -47,7 +47,7 @@ def license_detections(documents: DataFrame, id_column: str = "doc_id", text_col
     case.  `version` is a hash of the text; equal rows with the same id give
     their detections once.
     """
-    some = documents.where(F.col(text_column).rlike(GATE)).select(
+    some = documents.where(F.col(text_column).rlike(gate())).select(
         F.col(id_column).alias("id"),
         F.xxhash64(text_column).alias("version"),
         F.concat(F.lit(" "), F.trim(F.regexp_replace(text_column, _BETWEEN, " ")), F.lit(" ")).alias("words"),

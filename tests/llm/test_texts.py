@@ -50,6 +50,26 @@ def test_license_places_labels_and_suppression(spark):
     }
 
 
+def test_license_texts_that_name_no_license(spark, monkeypatch):
+    texts = [
+        (1, 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal'),
+        (2, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        (3, "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"),
+        (4, "you may not use this file except in compliance with the License."),
+        (5, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published"),
+        (6, "The source of the font, hereby shown; redistribution of wealth"),
+        (7, "This is free and unencumbered software released into the public domain."),
+    ]
+    rows = spark.createDataFrame(texts, TEXT)
+    got = {r.doc_id: r.labels for r in licenses.license_report(rows).collect()}
+    assert got == {1: "mit", 2: "bsd", 3: "bsd-3-clause", 4: "apache-2.0", 5: "gpl", 6: "", 7: "unlicense"}
+    found = sorted(map(tuple, licenses.license_detections(rows).collect()))
+    # Without the gate and the keywords, the same places are found.
+    monkeypatch.setattr(licenses, "gate", lambda: "")
+    monkeypatch.setattr(licenses, "rules", lambda: [rule._replace(keyword="") for rule in rules()])
+    assert sorted(map(tuple, licenses.license_detections(rows).collect())) == found
+
+
 def test_tokens_equal_the_library_on_odd_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
