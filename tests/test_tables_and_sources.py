@@ -120,6 +120,19 @@ def test_merge_scans_stored_vins_without_shuffling_them(spark, sf001):
     assert semi and all("BroadcastHashJoin" in line for line in semi)
 
 
+def test_large_batches_are_merged_without_collecting_keys(spark, tmp_path):
+    from listing_analytics.operators import publish
+
+    # Made-up VINs; every other one is stored already.
+    spark.range(50_000).selectExpr("concat('VIN', id) AS vin").write.parquet(str(tmp_path / "batch"))
+    spark.range(0, 60_000, 2).selectExpr("concat('VIN', id) AS vin").write.parquet(str(tmp_path / "stored"))
+    batch, stored = (spark.read.parquet(str(tmp_path / name)) for name in ("batch", "stored"))
+    for keys in (None, batch):
+        rows = publish.new_keys_only(batch, stored, batch_keys=keys)
+        assert {int(r.vin[3:]) for r in rows.collect()} == set(range(1, 50_000, 2))
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_partitioned_jdbc_read_needs_bounds(spark):
     from listing_analytics.sources.jdbc import read_jdbc
 
