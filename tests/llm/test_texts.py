@@ -11,6 +11,7 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from listing_analytics.llm import decontamination, labels, licenses, quality, sharding, site_style, tokens, toxicity
 from listing_analytics.llm.license_rules import rules
+from listing_analytics.llm.memory import give_back
 from listing_analytics.llm.phrase_index import PhraseIndex
 
 TEXT = "doc_id long, text string"
@@ -262,3 +264,27 @@ def test_pipeline_stages_keep_the_columns(spark, data, tmp_path):
         if number < len(corpus_pipeline.STAGES) - 1:
             assert state.columns == before.columns
         assert state.rows <= before.count() and (state.rows > 0) == (data != "empty")
+
+
+def test_counted_word_pairs_are_handed_over_in_small_frames():
+    # Made-up words, nearly all of whose pairs differ.
+    texts = [" ".join(f"w{i * k % 100_003}" for i in range(50_000)) for k in (3, 7, 11, 13)]
+    frames = list(toxicity._counted(iter([pd.DataFrame({"text": texts, "kind": [0, 1, 2, 3]})])))
+    assert max(map(len, frames)) <= 1 << 16
+    pairs = pd.concat(frames)
+    assert not pairs.duplicated(["before", "word"]).any()
+    assert pairs[["ordinary", "toxic", "ordinary_apart", "toxic_apart"]].sum().tolist() == [50_000] * 4
+
+
+def test_workers_give_back_freed_memory():
+    def held() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * 4096
+
+    before = held()
+    # Blocks too small to be mapped by themselves; the last one keeps the others' memory from being handed back.
+    blocks = [np.ones(12_000) for _ in range(2_000)]
+    last = blocks.pop()
+    del blocks
+    give_back()
+    assert held() - before < 50_000_000 and len(last)
